@@ -1,0 +1,40 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns, used to test the Spark jobs.
+
+Each ``<job>.sql`` file reads the raw extracts as views named after them
+(``setores``, ``demografia``, ...). Files that need the model start from
+``model.sql``, a chain of common table expressions building its eight
+tables for municipality 3106200, which the loader puts in front.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_MODEL_MARK = "-- uses: model"
+
+
+def load(name: str) -> str:
+    """The SQL of one job, with the model expressions in front when it uses them.
+
+    A file using the model starts with the line ``-- uses: model`` and then
+    continues the ``WITH`` list (a leading comma and more expressions) or
+    goes straight to its ``SELECT``.
+    """
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    if not text.startswith(_MODEL_MARK):
+        return text
+    model = resources.files(__name__).joinpath("model.sql").read_text(encoding="utf-8")
+    return model.rstrip() + "\n" + text[len(_MODEL_MARK):].lstrip()
+
+
+def available() -> list[str]:
+    """Names of the jobs with reference SQL."""
+    return sorted(
+        p.name[: -len(".sql")]
+        for p in resources.files(__name__).iterdir()
+        if p.name.endswith(".sql") and p.name != "model.sql"
+    )
+
+
+def oracle_queries() -> dict[str, str]:
+    return {name: load(name) for name in available()}

@@ -1,0 +1,6 @@
+"""Reserved for incremental ingestion.
+
+Census extracts are published as complete national files and every refresh
+rebuilds from them, so no part of the library needs a streaming source,
+watermarks or state today. Batch jobs live in ``recenseo.plans``.
+"""
