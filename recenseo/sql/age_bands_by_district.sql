@@ -1,0 +1,4 @@
+-- uses: model
+SELECT r.nm_regional, CAST(sum(p.pop_total) AS BIGINT) AS pop_total, CAST(sum(p.pop_masculina) AS BIGINT) AS pop_masculina, CAST(sum(p.pop_feminina) AS BIGINT) AS pop_feminina, CAST(sum(p.pop_0_4) AS BIGINT) AS pop_0_4, CAST(sum(p.pop_5_9) AS BIGINT) AS pop_5_9, CAST(sum(p.pop_10_14) AS BIGINT) AS pop_10_14, CAST(sum(p.pop_15_19) AS BIGINT) AS pop_15_19, CAST(sum(p.pop_20_24) AS BIGINT) AS pop_20_24, CAST(sum(p.pop_25_29) AS BIGINT) AS pop_25_29, CAST(sum(p.pop_30_39) AS BIGINT) AS pop_30_39, CAST(sum(p.pop_40_49) AS BIGINT) AS pop_40_49, CAST(sum(p.pop_50_59) AS BIGINT) AS pop_50_59, CAST(sum(p.pop_60_69) AS BIGINT) AS pop_60_69, CAST(sum(p.pop_70_mais) AS BIGINT) AS pop_70_mais
+FROM setor_censitario s JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+JOIN indicador_populacao p ON s.cd_setor = p.cd_setor GROUP BY r.nm_regional

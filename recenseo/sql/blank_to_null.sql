@@ -1,0 +1 @@
+SELECT CD_SETOR, nullif(CD_SUBDIST, '') AS cd_subdist, nullif(NM_SUBDIST, '') AS nm_subdist, nullif(CD_BAIRRO, '') AS cd_bairro, nullif(NM_BAIRRO, '') AS nm_bairro FROM setores

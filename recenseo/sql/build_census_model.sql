@@ -1,0 +1,16 @@
+-- uses: model
+SELECT 'municipio' AS tabela, count(*) AS registros FROM municipio
+UNION ALL
+SELECT 'regional' AS tabela, count(*) AS registros FROM regional
+UNION ALL
+SELECT 'bairro' AS tabela, count(*) AS registros FROM bairro
+UNION ALL
+SELECT 'setor_censitario' AS tabela, count(*) AS registros FROM setor_censitario
+UNION ALL
+SELECT 'indicador_populacao' AS tabela, count(*) AS registros FROM indicador_populacao
+UNION ALL
+SELECT 'indicador_renda' AS tabela, count(*) AS registros FROM indicador_renda
+UNION ALL
+SELECT 'indicador_saneamento' AS tabela, count(*) AS registros FROM indicador_saneamento
+UNION ALL
+SELECT 'indicador_alfabetizacao' AS tabela, count(*) AS registros FROM indicador_alfabetizacao

@@ -1,0 +1 @@
+SELECT CD_SETOR, CD_MUN, AREA_KM2, CASE WHEN regexp_full_match(replace(nullif(AREA_KM2, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(AREA_KM2, ''), ',', '.') AS DOUBLE) END AS area_km2 FROM setores WHERE CASE WHEN regexp_full_match(replace(nullif(AREA_KM2, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(AREA_KM2, ''), ',', '.') AS DOUBLE) END < 0

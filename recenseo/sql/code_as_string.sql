@@ -1,0 +1 @@
+SELECT CD_SETOR, CD_MUN FROM setores WHERE CD_MUN = CAST(3106200 AS VARCHAR)

@@ -1,0 +1 @@
+SELECT CD_SETOR, coalesce(nullif(CD_BAIRRO, ''), 'SEM_BAIRRO') || '|' || coalesce(nullif(CD_SUBDIST, ''), 'SEM_REGIONAL') AS id_bairro FROM setores

@@ -1,0 +1,8 @@
+-- uses: model
+, rep AS (SELECT r.nm_regional, count(DISTINCT b.id_bairro) AS qtd_bairros, count(DISTINCT s.cd_setor) AS qtd_setores,
+    CAST(sum(p.pop_total) AS BIGINT) AS pop_total, sum(s.area_km2) AS area_km2_total,
+    CAST(sum(p.pop_total) AS DOUBLE) / nullif(sum(s.area_km2), 0) AS densidade_demografica
+FROM setor_censitario s JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+LEFT JOIN indicador_populacao p ON s.cd_setor = p.cd_setor
+GROUP BY r.nm_regional)
+SELECT CAST(row_number() OVER (ORDER BY pop_total DESC NULLS LAST, nm_regional) AS BIGINT) AS ordem, * FROM rep ORDER BY ordem

@@ -1,0 +1 @@
+SELECT CD_SETOR, coalesce(nullif(CD_SUBDIST, ''), 'SEM_REGIONAL') AS cd_regional, coalesce(nullif(NM_SUBDIST, ''), 'Sem regional informada') AS nm_regional, coalesce(nullif(CD_BAIRRO, ''), 'SEM_BAIRRO') AS cd_bairro, coalesce(nullif(NM_BAIRRO, ''), 'Sem bairro informado') AS nm_bairro FROM setores

@@ -1,0 +1 @@
+SELECT CD_setor AS cd_setor, TRY_CAST(nullif(V01006, '') AS BIGINT) AS pop_total, TRY_CAST(nullif(V01007, '') AS BIGINT) AS pop_masculina, TRY_CAST(nullif(V01008, '') AS BIGINT) AS pop_feminina, TRY_CAST(nullif(V01031, '') AS BIGINT) AS pop_0_4, TRY_CAST(nullif(V01032, '') AS BIGINT) AS pop_5_9, TRY_CAST(nullif(V01033, '') AS BIGINT) AS pop_10_14, TRY_CAST(nullif(V01034, '') AS BIGINT) AS pop_15_19, TRY_CAST(nullif(V01035, '') AS BIGINT) AS pop_20_24, TRY_CAST(nullif(V01036, '') AS BIGINT) AS pop_25_29, TRY_CAST(nullif(V01037, '') AS BIGINT) AS pop_30_39, TRY_CAST(nullif(V01038, '') AS BIGINT) AS pop_40_49, TRY_CAST(nullif(V01039, '') AS BIGINT) AS pop_50_59, TRY_CAST(nullif(V01040, '') AS BIGINT) AS pop_60_69, TRY_CAST(nullif(V01041, '') AS BIGINT) AS pop_70_mais FROM demografia

@@ -1,0 +1 @@
+SELECT CD_MUN, count(DISTINCT CD_SUBDIST) AS qtd_subdistritos, count(DISTINCT CD_BAIRRO) AS qtd_bairros, count(DISTINCT CD_SETOR) AS qtd_setores FROM setores GROUP BY CD_MUN

@@ -1,0 +1,4 @@
+-- uses: model
+SELECT b.cd_regional, r.nm_regional, quantile_cont(ir.renda_mediana_responsavel, 0.5) AS mediana
+FROM indicador_renda ir JOIN setor_censitario s ON ir.cd_setor = s.cd_setor JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+GROUP BY b.cd_regional, r.nm_regional

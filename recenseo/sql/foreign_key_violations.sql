@@ -1,0 +1,11 @@
+SELECT 'demografia' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM demografia WHERE CD_setor IS NOT NULL AND CD_setor NOT IN (SELECT CD_SETOR FROM setores WHERE CD_SETOR IS NOT NULL) GROUP BY CD_setor
+UNION ALL
+SELECT 'domicilio1' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM domicilio1 WHERE CD_setor IS NOT NULL AND CD_setor NOT IN (SELECT CD_SETOR FROM setores WHERE CD_SETOR IS NOT NULL) GROUP BY CD_setor
+UNION ALL
+SELECT 'domicilio2' AS tabela, setor AS chave, count(*) AS ocorrencias FROM domicilio2 WHERE setor IS NOT NULL AND setor NOT IN (SELECT CD_SETOR FROM setores WHERE CD_SETOR IS NOT NULL) GROUP BY setor
+UNION ALL
+SELECT 'domicilio3' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM domicilio3 WHERE CD_setor IS NOT NULL AND CD_setor NOT IN (SELECT CD_SETOR FROM setores WHERE CD_SETOR IS NOT NULL) GROUP BY CD_setor
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM renda_responsavel WHERE CD_setor IS NOT NULL AND CD_setor NOT IN (SELECT CD_SETOR FROM setores WHERE CD_SETOR IS NOT NULL) GROUP BY CD_setor
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM alfabetizacao WHERE CD_setor IS NOT NULL AND CD_setor NOT IN (SELECT CD_SETOR FROM setores WHERE CD_SETOR IS NOT NULL) GROUP BY CD_setor

@@ -1,0 +1,2 @@
+-- uses: model
+SELECT avg(renda_media_responsavel) AS media_renda, stddev_samp(renda_media_responsavel) AS std_renda, avg(renda_mediana_responsavel) AS media_mediana, stddev_samp(renda_mediana_responsavel) AS std_mediana FROM indicador_renda

@@ -1,0 +1 @@
+SELECT CD_UF, sum(CASE WHEN regexp_full_match(replace(nullif(AREA_KM2, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(AREA_KM2, ''), ',', '.') AS DOUBLE) END) AS area_km2_total, count(*) AS linhas FROM setores GROUP BY CD_UF

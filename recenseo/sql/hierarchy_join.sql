@@ -1,0 +1,2 @@
+-- uses: model
+SELECT s.cd_setor, s.id_bairro, s.situacao, s.area_km2, b.cd_bairro, b.nm_bairro, b.cd_regional, r.nm_regional FROM setor_censitario s JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional

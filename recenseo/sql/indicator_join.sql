@@ -1,0 +1,2 @@
+-- uses: model
+SELECT ir.cd_setor, ir.responsaveis_domicilio, ir.renda_media_responsavel, i.domicilios_pp_ocupados, i.esgoto_rede_geral, ia.alf_15mais_sabe_ler, ia.alf_15mais_nao_sabe_ler FROM indicador_renda ir JOIN indicador_saneamento i ON ir.cd_setor = i.cd_setor JOIN indicador_alfabetizacao ia ON ir.cd_setor = ia.cd_setor

@@ -1,0 +1,2 @@
+-- uses: model
+SELECT d.* FROM demografia d JOIN setor_censitario s ON d.CD_setor = s.cd_setor

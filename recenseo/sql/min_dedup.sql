@@ -1,0 +1 @@
+SELECT CD_SETOR, min(SITUACAO) AS SITUACAO, min(CD_REGIAO) AS CD_REGIAO, min(NM_REGIAO) AS NM_REGIAO, min(CD_UF) AS CD_UF, min(NM_UF) AS NM_UF, min(CD_MUN) AS CD_MUN, min(NM_MUN) AS NM_MUN, min(CD_DIST) AS CD_DIST, min(NM_DIST) AS NM_DIST, min(CD_SUBDIST) AS CD_SUBDIST, min(NM_SUBDIST) AS NM_SUBDIST, min(CD_BAIRRO) AS CD_BAIRRO, min(NM_BAIRRO) AS NM_BAIRRO, min(AREA_KM2) AS AREA_KM2 FROM setores GROUP BY CD_SETOR

@@ -1,0 +1,2 @@
+-- uses: model
+SELECT s.cd_setor, s.id_bairro FROM setor_censitario s WHERE s.cd_setor NOT IN (SELECT cd_setor FROM indicador_populacao)

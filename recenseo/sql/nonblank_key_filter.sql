@@ -1,0 +1 @@
+SELECT CD_SETOR, SITUACAO, CD_REGIAO, NM_REGIAO, CD_UF, NM_UF, CD_MUN, NM_MUN, CD_DIST, NM_DIST, CD_SUBDIST, NM_SUBDIST, CD_BAIRRO, NM_BAIRRO, AREA_KM2 FROM setores WHERE nullif(CD_SETOR, '') IS NOT NULL

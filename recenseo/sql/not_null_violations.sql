@@ -1,0 +1,17 @@
+SELECT 'CD_MUN' AS coluna, count(*) FILTER (WHERE CD_MUN IS NULL) AS nulos, count(*) FILTER (WHERE CD_MUN = '') AS vazios FROM setores
+UNION ALL
+SELECT 'NM_MUN' AS coluna, count(*) FILTER (WHERE NM_MUN IS NULL) AS nulos, count(*) FILTER (WHERE NM_MUN = '') AS vazios FROM setores
+UNION ALL
+SELECT 'CD_UF' AS coluna, count(*) FILTER (WHERE CD_UF IS NULL) AS nulos, count(*) FILTER (WHERE CD_UF = '') AS vazios FROM setores
+UNION ALL
+SELECT 'NM_UF' AS coluna, count(*) FILTER (WHERE NM_UF IS NULL) AS nulos, count(*) FILTER (WHERE NM_UF = '') AS vazios FROM setores
+UNION ALL
+SELECT 'CD_SETOR' AS coluna, count(*) FILTER (WHERE CD_SETOR IS NULL) AS nulos, count(*) FILTER (WHERE CD_SETOR = '') AS vazios FROM setores
+UNION ALL
+SELECT 'CD_SUBDIST' AS coluna, count(*) FILTER (WHERE CD_SUBDIST IS NULL) AS nulos, count(*) FILTER (WHERE CD_SUBDIST = '') AS vazios FROM setores
+UNION ALL
+SELECT 'NM_SUBDIST' AS coluna, count(*) FILTER (WHERE NM_SUBDIST IS NULL) AS nulos, count(*) FILTER (WHERE NM_SUBDIST = '') AS vazios FROM setores
+UNION ALL
+SELECT 'CD_BAIRRO' AS coluna, count(*) FILTER (WHERE CD_BAIRRO IS NULL) AS nulos, count(*) FILTER (WHERE CD_BAIRRO = '') AS vazios FROM setores
+UNION ALL
+SELECT 'NM_BAIRRO' AS coluna, count(*) FILTER (WHERE NM_BAIRRO IS NULL) AS nulos, count(*) FILTER (WHERE NM_BAIRRO = '') AS vazios FROM setores

@@ -1,0 +1,2 @@
+-- uses: model
+SELECT s.cd_setor, s.area_km2, p.pop_total FROM setor_censitario s LEFT JOIN indicador_populacao p ON s.cd_setor = p.cd_setor

@@ -1,0 +1 @@
+SELECT CD_setor, V01006, TRY_CAST(nullif(V01006, '') AS BIGINT) AS pop_total FROM demografia

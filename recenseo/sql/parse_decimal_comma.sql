@@ -1,0 +1 @@
+SELECT CD_setor, V06004, CASE WHEN regexp_full_match(replace(nullif(V06004, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06004, ''), ',', '.') AS DOUBLE) END AS renda_media_responsavel FROM renda_responsavel

@@ -1,0 +1,2 @@
+-- uses: model
+SELECT * FROM indicador_renda WHERE responsaveis_domicilio > 0 AND renda_media_responsavel > 0 AND renda_mediana_responsavel > 0

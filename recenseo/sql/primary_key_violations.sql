@@ -1,0 +1,13 @@
+SELECT 'setores' AS tabela, CD_SETOR AS chave, count(*) AS ocorrencias FROM setores GROUP BY CD_SETOR HAVING count(*) > 1 OR CD_SETOR IS NULL
+UNION ALL
+SELECT 'demografia' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM demografia GROUP BY CD_setor HAVING count(*) > 1 OR CD_setor IS NULL
+UNION ALL
+SELECT 'domicilio1' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM domicilio1 GROUP BY CD_setor HAVING count(*) > 1 OR CD_setor IS NULL
+UNION ALL
+SELECT 'domicilio2' AS tabela, setor AS chave, count(*) AS ocorrencias FROM domicilio2 GROUP BY setor HAVING count(*) > 1 OR setor IS NULL
+UNION ALL
+SELECT 'domicilio3' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM domicilio3 GROUP BY CD_setor HAVING count(*) > 1 OR CD_setor IS NULL
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM renda_responsavel GROUP BY CD_setor HAVING count(*) > 1 OR CD_setor IS NULL
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, CD_setor AS chave, count(*) AS ocorrencias FROM alfabetizacao GROUP BY CD_setor HAVING count(*) > 1 OR CD_setor IS NULL

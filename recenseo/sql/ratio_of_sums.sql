@@ -1,0 +1,4 @@
+-- uses: model
+SELECT b.cd_regional, r.nm_regional, CAST(sum(i.esgoto_rede_geral) AS DOUBLE) / nullif(sum(i.domicilios_pp_ocupados), 0) AS perc_esgoto
+FROM indicador_saneamento i JOIN setor_censitario s ON i.cd_setor = s.cd_setor JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+GROUP BY b.cd_regional, r.nm_regional

@@ -1,0 +1 @@
+SELECT count(*) AS registros FROM setores WHERE CD_MUN = '3106200'

@@ -1,0 +1,2 @@
+-- uses: model
+SELECT s.cd_setor, CAST(p.pop_total AS DOUBLE) / nullif(s.area_km2, 0) AS densidade FROM setor_censitario s LEFT JOIN indicador_populacao p ON s.cd_setor = p.cd_setor

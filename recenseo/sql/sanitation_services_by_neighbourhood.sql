@@ -1,0 +1,4 @@
+-- uses: model
+SELECT b.id_bairro, b.nm_bairro, r.nm_regional, count(*) AS qtd_setores, CAST(sum(i.domicilios_pp_ocupados) AS BIGINT) AS domicilios_pp_ocupados, CAST(sum(i.agua_rede_geral) AS BIGINT) AS agua_rede_geral, CAST(sum(i.agua_encanada_interna) AS BIGINT) AS agua_encanada_interna, CAST(sum(i.agua_nao_encanada) AS BIGINT) AS agua_nao_encanada, CAST(sum(i.esgoto_rede_geral) AS BIGINT) AS esgoto_rede_geral, CAST(sum(i.lixo_coletado_servico) AS BIGINT) AS lixo_coletado_servico, CAST(sum(i.lixo_terreno_baldio) AS BIGINT) AS lixo_terreno_baldio
+FROM setor_censitario s JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+JOIN indicador_saneamento i ON s.cd_setor = i.cd_setor GROUP BY b.id_bairro, b.nm_bairro, r.nm_regional

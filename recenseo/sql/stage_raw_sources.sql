@@ -1,0 +1,13 @@
+SELECT 'stg_setores_br' AS tabela, count(*) AS registros FROM setores
+UNION ALL
+SELECT 'stg_demografia' AS tabela, count(*) AS registros FROM demografia
+UNION ALL
+SELECT 'stg_domicilio1' AS tabela, count(*) AS registros FROM domicilio1
+UNION ALL
+SELECT 'stg_domicilio2' AS tabela, count(*) AS registros FROM domicilio2
+UNION ALL
+SELECT 'stg_domicilio3' AS tabela, count(*) AS registros FROM domicilio3
+UNION ALL
+SELECT 'stg_renda_responsavel' AS tabela, count(*) AS registros FROM renda_responsavel
+UNION ALL
+SELECT 'stg_alfabetizacao' AS tabela, count(*) AS registros FROM alfabetizacao

@@ -1,0 +1,8 @@
+-- uses: model
+SELECT 'indicador_populacao' AS tabela, cd_setor FROM indicador_populacao
+UNION ALL
+SELECT 'indicador_renda' AS tabela, cd_setor FROM indicador_renda
+UNION ALL
+SELECT 'indicador_saneamento' AS tabela, cd_setor FROM indicador_saneamento
+UNION ALL
+SELECT 'indicador_alfabetizacao' AS tabela, cd_setor FROM indicador_alfabetizacao

@@ -1,0 +1,3 @@
+-- uses: model
+SELECT CAST(row_number() OVER (ORDER BY p.pop_total DESC NULLS LAST, s.cd_setor) AS BIGINT) AS posicao, s.cd_setor, p.pop_total
+FROM setor_censitario s LEFT JOIN indicador_populacao p ON s.cd_setor = p.cd_setor ORDER BY posicao LIMIT 10

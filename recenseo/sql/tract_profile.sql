@@ -1,0 +1,5 @@
+-- uses: model
+SELECT s.cd_setor, s.situacao, s.area_km2, s.id_bairro, b.nm_bairro, b.cd_regional, r.nm_regional, p.pop_total, p.pop_masculina, p.pop_feminina, p.pop_0_4, p.pop_5_9, p.pop_10_14, p.pop_15_19, p.pop_20_24, p.pop_25_29, p.pop_30_39, p.pop_40_49, p.pop_50_59, p.pop_60_69, p.pop_70_mais, ir.responsaveis_domicilio, ir.moradores_domicilios, ir.variancia_moradores, ir.renda_media_responsavel, ir.variancia_renda_responsavel, ir.renda_mediana_responsavel, i.domicilios_pp_ocupados, i.agua_rede_geral, i.agua_encanada_interna, i.agua_nao_encanada, i.esgoto_rede_geral, i.lixo_coletado_servico, i.lixo_terreno_baldio, ia.alf_15mais_sabe_ler, ia.alf_15mais_nao_sabe_ler, ia.alf_15_29_sabe_ler, ia.alf_15_29_nao_sabe_ler, ia.alf_30_59_sabe_ler, ia.alf_30_59_nao_sabe_ler, ia.alf_60mais_sabe_ler, ia.alf_60mais_nao_sabe_ler
+FROM setor_censitario s JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+LEFT JOIN indicador_populacao p ON s.cd_setor = p.cd_setor LEFT JOIN indicador_renda ir ON s.cd_setor = ir.cd_setor
+LEFT JOIN indicador_saneamento i ON s.cd_setor = i.cd_setor LEFT JOIN indicador_alfabetizacao ia ON s.cd_setor = ia.cd_setor

@@ -1,0 +1,57 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+
+RAW_VIEWS = [
+    "setores",
+    "demografia",
+    "domicilio1",
+    "domicilio2",
+    "domicilio3",
+    "renda_responsavel",
+    "alfabetizacao",
+    "variaveis",
+]
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in RAW_VIEWS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.10g}")
+    if hasattr(v, "is_integer") and not isinstance(v, (int, float)):
+        return float(v)
+    return v
+
+
+def canonical(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, folder: str, sql: str, ordered: bool = False) -> None:
+    cols, expected = duckdb_rows(folder, sql)
+    assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
+    got = [tuple(r) for r in spark_df.collect()]
+    if ordered:
+        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
+        return
+    a, b = canonical(got), canonical(expected)
+    assert len(a) == len(b), (len(a), len(b))
+    for x, y in zip(a, b):
+        assert x == y, (x, y)

@@ -1,0 +1,84 @@
+"""Every job with reference SQL returns the same rows as that SQL run by DuckDB (sf0.01)."""
+
+from __future__ import annotations
+
+import pytest
+
+from recenseo import jobs, sql
+from tests.compare import assert_same
+
+JOBS = {
+    "min_dedup": jobs.min_dedup,
+    "row_count": jobs.row_count,
+    "distinct_counts": jobs.distinct_counts_by_municipality,
+    "group_sum": jobs.area_by_state,
+    "territory_filter": jobs.territory_of_municipality,
+    "nonblank_key_filter": jobs.territory_with_tract_code,
+    "blank_to_null": jobs.blank_hierarchy_as_null,
+    "default_label": jobs.defaulted_hierarchy,
+    "composite_key": jobs.neighbourhood_ids,
+    "code_as_string": jobs.tracts_of_numeric_code,
+    "check_violations": jobs.negative_areas,
+    "not_null_violations": jobs.territory_null_counts,
+    "parse_count": jobs.parsed_population_totals,
+    "parse_decimal_comma": jobs.parsed_mean_income,
+    "dictionary_projection": jobs.population_by_dictionary,
+    "primary_key_violations": jobs.raw_key_violations,
+    "foreign_key_violations": jobs.raw_foreign_key_violations,
+    "staging_row_counts": jobs.staging_row_counts,
+    "stage_raw_sources": jobs.stage_raw_sources,
+    "stage_table": jobs.stage_territory,
+    "build_municipality": jobs.municipality_row,
+    "build_districts": jobs.districts,
+    "build_neighbourhoods": jobs.neighbourhoods,
+    "build_tracts": jobs.tracts,
+    "typed_table_load": jobs.load_tracts_table,
+    "build_population": jobs.population,
+    "build_income": jobs.income,
+    "build_sanitation": jobs.sanitation,
+    "build_literacy": jobs.literacy,
+    "key_restrict_join": jobs.demography_of_tracts,
+    "hierarchy_join": jobs.tracts_in_hierarchy,
+    "positive_measure_filter": jobs.positive_income_rows,
+    "model_row_counts": jobs.model_row_counts,
+    "build_census_model": jobs.build_census_model,
+    "missing_indicator_report": jobs.missing_indicator_report,
+    "population_by_district": jobs.population_by_district,
+    "csv_export": jobs.export_population_by_district,
+    "densest_neighbourhoods": jobs.densest_neighbourhoods,
+    "income_inequality": jobs.income_inequality,
+    "having_filter": jobs.large_sanitation_groups,
+    "sanitation_vs_income": jobs.sanitation_vs_income,
+    "sort_nulls_last": jobs.ranked_sanitation_vs_income,
+    "derived_relation": jobs.vulnerability_base,
+    "global_stats_join": jobs.vulnerability_with_stats,
+    "zscore_index": jobs.vulnerability_scores,
+    "vulnerability_index": jobs.vulnerability_index,
+    "ratio_of_sums": jobs.district_sewerage_share,
+    "round_digits": jobs.rounded_sewerage_share,
+    "weighted_mean": jobs.district_weighted_income,
+    "exact_median": jobs.district_median_income,
+    "global_moments": jobs.income_moments,
+    "optional_join": jobs.tracts_with_population,
+    "safe_ratio": jobs.tract_density,
+    "missing_rows_join": jobs.tracts_without_population,
+    "indicator_join": jobs.combined_indicators,
+    "measure_arithmetic": jobs.tract_measure_arithmetic,
+    "tagged_union": jobs.indicator_keys,
+    "top_k": jobs.most_populous_tracts,
+    "age_bands_by_district": jobs.age_bands_by_district,
+    "sanitation_services_by_neighbourhood": jobs.sanitation_services_by_neighbourhood,
+    "tract_profile": jobs.tract_profile,
+}
+
+ORDERED = {"densest_neighbourhoods", "top_k", "csv_export"}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(sql.available()) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.01"
+    assert_same(JOBS[name](spark, folder), folder, sql.load(name), ordered=name in ORDERED)
