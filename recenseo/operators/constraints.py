@@ -10,11 +10,15 @@ ocorrencias`` (plus any scope columns, such as the municipality code).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from recenseo.specs import TableSpec
+
 VIOLATION_COLUMNS = ["tabela", "restricao", "chave", "ocorrencias"]
 
 
@@ -93,6 +97,91 @@ def check_violations(df: DataFrame, predicate: Column | str) -> DataFrame:
     return df.where(~pred)
 
 
+def all_violations(
+    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Every declared constraint of several tables, checked together in one pass.
+
+    Each table contributes narrow rows (scope..., tabela, restricao, chave):
+    its key for the key check, the name of each required column that is
+    null, and the key of each row failing a check. One grouped count over
+    that union finds repeated and null keys, null counts and failed checks
+    for all tables at once, so the whole model costs one shuffle of its
+    key columns instead of one per constraint. References are checked by a
+    single anti join of every child reference against the distinct keys
+    from that same count.
+
+    Returns rows in the common violation shape (scope..., tabela,
+    restricao, chave, ocorrencias).
+    """
+    scope = list(scope)
+    rows: DataFrame | None = None
+    refs: DataFrame | None = None
+    for spec in specs:
+        if spec.name not in tables:
+            continue
+        df = tables[spec.name]
+        key_cols = [k for k in spec.key if k not in scope]
+        key = _key_text(spec.key if not key_cols else key_cols)
+        if spec.not_null:
+            flagged = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.not_null])
+            null_names = F.filter(flagged, lambda x: x.isNotNull())
+        else:
+            null_names = F.array().cast("array<string>")
+        failed = F.lit(False)
+        for _label, predicate in spec.checks:
+            failed = failed | F.coalesce(~F.expr(predicate), F.lit(False))
+        entries = F.concat(
+            F.array(F.struct(F.lit("primary_key").alias("restricao"), key.alias("chave"))),
+            F.transform(null_names, lambda n: F.struct(F.lit("not_null").alias("restricao"), n.alias("chave"))),
+            F.when(failed, F.array(F.struct(F.lit("check").alias("restricao"), key.alias("chave")))).otherwise(
+                F.array().cast("array<struct<restricao:string,chave:string>>")
+            ),
+        )
+        part = df.select(*scope, F.lit(spec.name).alias("tabela"), F.inline(entries))
+        rows = part if rows is None else rows.unionByName(part)
+        for col, parent_table, _parent_col in spec.foreign_keys:
+            if parent_table in tables:
+                ref = df.where(F.col(col).isNotNull()).select(
+                    *scope,
+                    F.lit(spec.name).alias("tabela"),
+                    F.lit(parent_table).alias("__parent"),
+                    F.col(col).cast("string").alias("chave"),
+                )
+                refs = ref if refs is None else refs.unionByName(ref)
+    if rows is None:
+        raise ValueError("no table to validate")
+    counted = rows.groupBy(*scope, "tabela", "restricao", "chave").agg(F.count(F.lit(1)).alias("ocorrencias"))
+    bad = counted.where(
+        (F.col("restricao") != "primary_key") | (F.col("ocorrencias") > 1) | F.col("chave").isNull()
+    )
+    out = bad.select(*scope, "tabela", "restricao", "chave", "ocorrencias")
+    if refs is not None:
+        keys = counted.where(F.col("restricao") == "primary_key").select(
+            *[F.col(s).alias(f"__k_{s}") for s in scope],
+            F.col("tabela").alias("__ktable"),
+            F.col("chave").alias("__kvalue"),
+        )
+        cond = (F.col("__parent") == F.col("__ktable")) & (F.col("chave") == F.col("__kvalue"))
+        for s in scope:
+            cond = cond & (F.col(s) == F.col(f"__k_{s}"))
+        orphans = refs.join(keys, cond, "left_anti")
+        fk = orphans.groupBy(*scope, "tabela", "chave").agg(F.count(F.lit(1)).alias("ocorrencias"))
+        out = out.unionByName(
+            fk.select(*scope, "tabela", F.lit("foreign_key").alias("restricao"), "chave", "ocorrencias")
+        )
+    return out
+
+
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(tabela, registros) per table."""
+    parts = [df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(n).alias("tabela"), "registros") for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def raise_if_any(violations: DataFrame, sample: int = 20) -> None:
     """Runs the violation job and raises ``ConstraintViolation`` if it finds rows.
 

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from recenseo.functions.columns import blank_to_null, composite_key, or_default, parse_decimal
 from recenseo.operators.aggregation import count_rows
-from recenseo.operators.constraints import raise_if_any
+from recenseo.operators.constraints import all_violations, raise_if_any
 from recenseo.operators.filters import filter_territory, project_variables, require_key
 from recenseo.operators.sets import tagged_union
-from recenseo.sources.tables import table_violations
 from recenseo.specs import (
     DEFAULT_MUNICIPALITY,
     MODEL,
@@ -71,14 +70,68 @@ def _with_scope(cols: list[str], municipality) -> list[str]:
     return cols + scope_of(municipality)
 
 
-def build_municipality(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
-    """One row per municipality code: minimum name, state code and state name (no blank handling)."""
+def territory_groups(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
+    """Territory rows collapsed to one row per (municipality, raw tract code, neighbourhood, district).
+
+    Every territory table is a minimum over some coarser grouping of these
+    rows, and a minimum of minimums is the minimum, so the four tables are
+    re-aggregations of this one small result: the territory extract is
+    scanned and shuffled once. Rows with a blank tract code keep their own
+    groups here, so they still shape districts and neighbourhoods.
+    """
     rows = territory(setores, municipality)
-    return rows.groupBy(F.col("CD_MUN").alias("cd_municipio")).agg(
+    return rows.groupBy(
+        F.col("CD_MUN").alias("cd_municipio"),
+        F.col("CD_SETOR").alias("cd_setor"),
+        neighbourhood_code().alias("cd_bairro"),
+        district_code().alias("cd_regional"),
+    ).agg(
         F.min("NM_MUN").alias("nm_municipio"),
         F.min("CD_UF").alias("cd_uf"),
         F.min("NM_UF").alias("nm_uf"),
+        F.min(blank_to_null("NM_SUBDIST")).alias("nm_regional"),
+        F.min(blank_to_null("NM_BAIRRO")).alias("nm_bairro"),
+        F.min("SITUACAO").alias("situacao"),
+        F.min(blank_to_null("AREA_KM2")).alias("area_text"),
+    )
+
+
+def municipality_from_groups(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("cd_municipio").agg(
+        F.min("nm_municipio").alias("nm_municipio"), F.min("cd_uf").alias("cd_uf"), F.min("nm_uf").alias("nm_uf")
+    )
+
+
+def districts_from_groups(groups: DataFrame) -> DataFrame:
+    out = groups.groupBy("cd_municipio", "cd_regional").agg(
+        F.coalesce(F.min("nm_regional"), F.lit(NO_DISTRICT_NAME)).alias("nm_regional")
+    )
+    return out.select("cd_regional", "nm_regional", "cd_municipio")
+
+
+def neighbourhoods_from_groups(groups: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
+    out = groups.groupBy("cd_municipio", "cd_bairro", "cd_regional").agg(
+        F.coalesce(F.min("nm_bairro"), F.lit(NO_NEIGHBOURHOOD_NAME)).alias("nm_bairro")
+    )
+    out = out.withColumn("id_bairro", composite_key("cd_bairro", "cd_regional"))
+    return out.select(*_with_scope(["id_bairro", "cd_bairro", "nm_bairro", "cd_regional"], municipality))
+
+
+def tracts_from_groups(groups: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
+    """Groups with a non-blank tract code are exactly the tract rows: no further aggregation."""
+    out = require_key(groups, "cd_setor").select(
+        "cd_setor",
+        composite_key("cd_bairro", "cd_regional").alias("id_bairro"),
+        "situacao",
+        parse_decimal("area_text").alias("area_km2"),
+        "cd_municipio",
     )
+    return out.select(*_with_scope(["cd_setor", "id_bairro", "situacao", "area_km2"], municipality))
+
+
+def build_municipality(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
+    """One row per municipality code: minimum name, state code and state name (no blank handling)."""
+    return municipality_from_groups(territory_groups(setores, municipality))
 
 
 def build_districts(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
@@ -86,23 +139,12 @@ def build_districts(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> Da
 
     Rows with a blank tract code count too.
     """
-    rows = territory(setores, municipality)
-    out = rows.groupBy(F.col("CD_MUN").alias("cd_municipio"), district_code().alias("cd_regional")).agg(
-        F.coalesce(F.min(blank_to_null("NM_SUBDIST")), F.lit(NO_DISTRICT_NAME)).alias("nm_regional")
-    )
-    return out.select("cd_regional", "nm_regional", "cd_municipio")
+    return districts_from_groups(territory_groups(setores, municipality))
 
 
 def build_neighbourhoods(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
     """One row per (neighbourhood code, district code); a code under two districts gives two rows."""
-    rows = territory(setores, municipality)
-    out = rows.groupBy(
-        F.col("CD_MUN").alias("cd_municipio"),
-        neighbourhood_code().alias("cd_bairro"),
-        district_code().alias("cd_regional"),
-    ).agg(F.coalesce(F.min(blank_to_null("NM_BAIRRO")), F.lit(NO_NEIGHBOURHOOD_NAME)).alias("nm_bairro"))
-    out = out.withColumn("id_bairro", composite_key("cd_bairro", "cd_regional"))
-    return out.select(*_with_scope(["id_bairro", "cd_bairro", "nm_bairro", "cd_regional"], municipality))
+    return neighbourhoods_from_groups(territory_groups(setores, municipality), municipality)
 
 
 def build_tracts(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataFrame:
@@ -111,16 +153,7 @@ def build_tracts(setores: DataFrame, municipality=DEFAULT_MUNICIPALITY) -> DataF
     Status is the minimum text; area is the minimum non-blank area *text*,
     parsed afterwards, so '10,5' wins over '9,5'.
     """
-    rows = require_key(territory(setores, municipality), "CD_SETOR")
-    out = rows.groupBy(
-        F.col("CD_MUN").alias("cd_municipio"),
-        F.col("CD_SETOR").alias("cd_setor"),
-        neighbourhood_id().alias("id_bairro"),
-    ).agg(
-        F.min("SITUACAO").alias("situacao"),
-        parse_decimal(F.min(blank_to_null("AREA_KM2"))).alias("area_km2"),
-    )
-    return out.select(*_with_scope(["cd_setor", "id_bairro", "situacao", "area_km2"], municipality))
+    return tracts_from_groups(territory_groups(setores, municipality), municipality)
 
 
 def _tract_keys(tracts: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -177,20 +210,27 @@ class CensusModel:
     tables: Mapping[str, DataFrame]
     scope: tuple[str, ...] = ()
     row_counts: Mapping[str, int] = field(default_factory=dict)
+    # intermediate results the tables are derived from, kept alongside them
+    base: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> CensusModel:
-        """Keeps every table for reuse by later jobs (recomputed from lineage if an executor is lost)."""
-        return replace(self, tables={n: df.persist(level) for n, df in self.tables.items()})
+        """Keeps every table for reuse by later jobs (recomputed from lineage if an executor is lost).
+
+        The shared territory aggregate is kept too, so the four territory
+        tables are built from one computation of it.
+        """
+        base = {n: df.persist(level) for n, df in self.base.items()}
+        return replace(self, tables={n: df.persist(level) for n, df in self.tables.items()}, base=base)
 
     def checkpoint(self) -> CensusModel:
         """Writes every table to the session's checkpoint directory and cuts lineage."""
-        return replace(self, tables={n: df.checkpoint(eager=True) for n, df in self.tables.items()})
+        return replace(self, tables={n: df.checkpoint(eager=True) for n, df in self.tables.items()}, base={})
 
     def unpersist(self) -> None:
-        for df in self.tables.values():
+        for df in [*self.tables.values(), *self.base.values()]:
             df.unpersist()
 
 
@@ -198,19 +238,19 @@ def build_model(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY)
     """All eight tables of one municipality, or of every one with ``NATIONAL`` (lazy, unvalidated)."""
     if municipality is not NATIONAL:
         municipality = as_code_text(municipality)
-    setores = raw["setores"]
-    tracts = build_tracts(setores, municipality)
+    groups = territory_groups(raw["setores"], municipality)
+    tracts = tracts_from_groups(groups, municipality)
     tables = {
-        "municipio": build_municipality(setores, municipality),
-        "regional": build_districts(setores, municipality),
-        "bairro": build_neighbourhoods(setores, municipality),
+        "municipio": municipality_from_groups(groups),
+        "regional": districts_from_groups(groups),
+        "bairro": neighbourhoods_from_groups(groups, municipality),
         "setor_censitario": tracts,
         "indicador_populacao": build_population(raw["demografia"], tracts, municipality),
         "indicador_renda": build_income(raw["renda_responsavel"], tracts, municipality),
         "indicador_saneamento": build_sanitation(raw["domicilio1"], raw["domicilio2"], tracts, municipality),
         "indicador_alfabetizacao": build_literacy(raw["alfabetizacao"], tracts, municipality),
     }
-    return CensusModel(tables, tuple(scope_of(municipality)))
+    return CensusModel(tables, tuple(scope_of(municipality)), base={"territorio": groups})
 
 
 def as_code_text(value) -> str:
@@ -223,13 +263,11 @@ def as_code_text(value) -> str:
 
 
 def model_violations(model: CensusModel) -> DataFrame:
-    """Every constraint violation of the model, in the common violation shape (plus scope)."""
-    scope = list(model.scope)
-    parts = [table_violations(model[spec.name], spec, model.tables, scope) for spec in MODEL]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every constraint violation of the model, in the common violation shape (plus scope).
+
+    All eight tables are checked in one pass (see ``all_violations``).
+    """
+    return all_violations(model.tables, MODEL, list(model.scope))
 
 
 def model_row_counts(model: CensusModel) -> DataFrame:
@@ -239,10 +277,20 @@ def model_row_counts(model: CensusModel) -> DataFrame:
 
 def validate(model: CensusModel, sample: int = 20) -> CensusModel:
     """Raises ``ConstraintViolation`` naming the broken constraints; otherwise returns the model
-    with measured row counts (used to decide which hierarchy joins may broadcast)."""
-    raise_if_any(model_violations(model), sample)
-    counts = {r["tabela"]: r["registros"] for r in model_row_counts(model).collect()}
-    return replace(model, row_counts=counts)
+    with measured row counts (used to decide which hierarchy joins may broadcast).
+
+    One job computes a summary per (table, constraint) together with the
+    row count of every table; only when something is wrong does a second
+    job fetch a bounded sample of the offending keys for the message.
+    """
+    violations = model_violations(model)
+    summary = violations.groupBy("tabela", "restricao").agg(F.sum("ocorrencias").alias("n"))
+    counts = model_row_counts(model).select("tabela", F.lit("__rows").alias("restricao"), F.col("registros").alias("n"))
+    found = summary.unionByName(counts).collect()
+    if any(r["restricao"] != "__rows" for r in found):
+        raise_if_any(violations, sample)
+    rows = {r["tabela"]: r["n"] for r in found if r["restricao"] == "__rows"}
+    return replace(model, row_counts=rows)
 
 
 def validated_model(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY) -> CensusModel:
