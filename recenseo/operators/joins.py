@@ -101,13 +101,16 @@ def missing_from(parent: DataFrame, child: DataFrame, key: Keys, child_key: Keys
 def with_global_stats(df: DataFrame, stats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Attaches summary statistics to every row.
 
-    With an empty scope ``stats`` is one ungrouped aggregate row, which is
-    broadcast and joined on a constant key (a broadcast hash join, not a
-    Cartesian product). With a scope (say the municipality code) it is one
-    row per scope value and joins on those columns.
+    With a scope (say the municipality code) ``stats`` holds one row per
+    scope value and is joined on those columns. With no scope it is a
+    single ungrouped aggregate row: that one row is fetched and its values
+    are added as literal columns, so no join (and no Cartesian product) is
+    planned at all.
     """
     scope = list(scope)
     if scope:
         return df.join(stats, scope, "inner")
-    one = F.broadcast(stats.withColumn("__one", F.lit(1)))
-    return df.withColumn("__one", F.lit(1)).join(one, "__one", "inner").drop("__one")
+    row = stats.first()
+    values = row.asDict() if row is not None else {c: None for c in stats.columns}
+    types = dict(stats.dtypes)
+    return df.withColumns({name: F.lit(value).cast(types[name]) for name, value in values.items()})

@@ -309,7 +309,9 @@ _STATS = {
 def vulnerability_with_stats(model: CensusModel, min_households: int = 20) -> DataFrame:
     """Each base group with the means and sample deviations of I, S and A over all kept groups."""
     scope = _scope(model)
-    base = vulnerability_base(model, min_households).drop("total_domicilios")
+    # One row per neighbourhood group; kept so the statistics and the rows
+    # that use them come from one computation.
+    base = vulnerability_base(model, min_households).drop("total_domicilios").persist()
     stats = moments(base, _STATS, scope)
     return with_global_stats(base, stats, scope)
 
