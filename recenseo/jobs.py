@@ -58,9 +58,25 @@ def dictionary(spark: SparkSession, source_dir: str) -> list[tuple[str, str, str
     return [(r["campo"], r["tabela"], r["variavel"], r["tipo"]) for r in rows]
 
 
+# Cached validated models, one per (session, source folder, municipality): a
+# new build releases the previous cache of the same key, so a long session
+# holds at most one cached model per source and municipality.
+_CACHED: dict[tuple[int, str, str], CensusModel] = {}
+
+
 def model_of(spark: SparkSession, source_dir: str, municipality=M) -> CensusModel:
-    """The validated model of one municipality (raises ``ConstraintViolation``)."""
-    return validated_model(raw_tables(spark, source_dir, MODEL_SOURCES), municipality)
+    """The validated model of one municipality (raises ``ConstraintViolation``).
+
+    The model is cached for the jobs reading it; an earlier cached model of
+    the same source and municipality is released first.
+    """
+    key = (id(spark), source_dir.rstrip("/"), str(municipality))
+    previous = _CACHED.pop(key, None)
+    if previous is not None:
+        previous.unpersist()
+    model = validated_model(raw_tables(spark, source_dir, MODEL_SOURCES), municipality)
+    _CACHED[key] = model
+    return model
 
 
 def national_model(spark: SparkSession, source_dir: str) -> CensusModel:
@@ -305,6 +321,10 @@ def sanitation_services_by_neighbourhood(spark: SparkSession, source_dir: str, m
     return reports.sanitation_services_by_neighbourhood(model_of(spark, source_dir, municipality))
 
 
+def literacy_by_age_band(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
+    return reports.literacy_by_age_band(model_of(spark, source_dir, municipality))
+
+
 def tract_profile(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
     return reports.tract_profile(model_of(spark, source_dir, municipality))
 
@@ -504,7 +524,7 @@ def export_population_by_district(spark: SparkSession, source_dir: str, municipa
 def export_quality_checks(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
     """Writes the three quality-check files; returns (arquivo, linhas)."""
     raw = raw_tables(spark, source_dir)
-    model = validated_model(raw, municipality)
+    model = model_of(spark, source_dir, municipality)
     return pipeline.export_quality_checks(spark, model, raw, output_path(spark, "export_quality_checks"))
 
 

@@ -296,4 +296,8 @@ def validate(model: CensusModel, sample: int = 20) -> CensusModel:
 def validated_model(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY) -> CensusModel:
     """Builds, keeps and validates the model: the starting point of every report job."""
     model = build_model(raw, municipality).persist()
-    return validate(model)
+    try:
+        return validate(model)
+    except Exception:
+        model.unpersist()
+        raise

@@ -350,6 +350,28 @@ def vulnerability_index(model: CensusModel, min_households: int = 20) -> DataFra
     return sort_by(named, "indice_vulnerabilidade", False, [*scope, "nm_regional", "nm_bairro"])
 
 
+LITERACY_BANDS = ["15mais", "15_29", "30_59", "60mais"]
+
+
+def literacy_by_age_band(model: CensusModel) -> DataFrame:
+    """Illiteracy rate per district name and age band (15+, 15-29, 30-59, 60+).
+
+    For each band: sum of those who cannot read over the sum of
+    (can read + cannot read) added per tract, so a tract with either count
+    null leaves the denominator, as in the vulnerability index. Tracts
+    without a literacy row are not counted; qtd_setores counts those with one.
+    """
+    scope = _scope(model)
+    lit = model["indicador_alfabetizacao"]
+    rows = tracts_with_names(model).select(*scope, "cd_setor", "nm_regional").join(lit, scope + ["cd_setor"])
+    aggs = [F.countDistinct("cd_setor").alias("qtd_setores")]
+    for band in LITERACY_BANDS:
+        can, cannot = F.col(f"alf_{band}_sabe_ler"), F.col(f"alf_{band}_nao_sabe_ler")
+        aggs.append(ratio_of_sums(cannot, can + cannot).alias(f"taxa_analf_{band}"))
+    grouped = rows.groupBy(*scope, "nm_regional").agg(*aggs)
+    return sort_by(grouped, "taxa_analf_15mais", False, [*scope, "nm_regional"])
+
+
 # Tract-level views ---------------------------------------------------------------
 
 
@@ -380,6 +402,7 @@ __all__ = [
     "district_weighted_income",
     "income_inequality",
     "income_moments",
+    "literacy_by_age_band",
     "population_by_district",
     "population_rows",
     "sanitation_income_groups",

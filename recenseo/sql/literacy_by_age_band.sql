@@ -1,0 +1,10 @@
+-- uses: model
+SELECT r.nm_regional, count(DISTINCT s.cd_setor) AS qtd_setores,
+    CAST(sum(a.alf_15mais_nao_sabe_ler) AS DOUBLE) / nullif(sum(a.alf_15mais_sabe_ler + a.alf_15mais_nao_sabe_ler), 0) AS taxa_analf_15mais,
+    CAST(sum(a.alf_15_29_nao_sabe_ler) AS DOUBLE) / nullif(sum(a.alf_15_29_sabe_ler + a.alf_15_29_nao_sabe_ler), 0) AS taxa_analf_15_29,
+    CAST(sum(a.alf_30_59_nao_sabe_ler) AS DOUBLE) / nullif(sum(a.alf_30_59_sabe_ler + a.alf_30_59_nao_sabe_ler), 0) AS taxa_analf_30_59,
+    CAST(sum(a.alf_60mais_nao_sabe_ler) AS DOUBLE) / nullif(sum(a.alf_60mais_sabe_ler + a.alf_60mais_nao_sabe_ler), 0) AS taxa_analf_60mais
+FROM setor_censitario s JOIN bairro b ON s.id_bairro = b.id_bairro JOIN regional r ON b.cd_regional = r.cd_regional
+JOIN indicador_alfabetizacao a ON s.cd_setor = a.cd_setor
+GROUP BY r.nm_regional
+ORDER BY taxa_analf_15mais DESC NULLS LAST, r.nm_regional

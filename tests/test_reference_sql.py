@@ -69,6 +69,7 @@ JOBS = {
     "age_bands_by_district": jobs.age_bands_by_district,
     "sanitation_services_by_neighbourhood": jobs.sanitation_services_by_neighbourhood,
     "tract_profile": jobs.tract_profile,
+    "literacy_by_age_band": jobs.literacy_by_age_band,
 }
 
 ORDERED = {"densest_neighbourhoods", "top_k", "csv_export"}
