@@ -54,7 +54,8 @@ def write_model(model: CensusModel, model_dir: str, partition_by_scope: bool = T
         if model.scope and partition_by_scope:
             writer = writer.partitionBy(*model.scope)
         writer.parquet(path)
-        stored[name] = spark.read.parquet(path)
+        # the schema is known, so an empty table reads back without inference
+        stored[name] = spark.read.schema(model[name].schema).parquet(path)
     return CensusModel(stored, model.scope, model.row_counts)
 
 
