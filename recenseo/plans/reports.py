@@ -58,6 +58,17 @@ def _tract_neighbourhood(model: CensusModel) -> DataFrame:
     return model["setor_censitario"].select(*scope, "cd_setor", "id_bairro").join(nb, scope + ["id_bairro"])
 
 
+def _tract_count(model: CensusModel):
+    """Distinct tracts of a group.
+
+    In a validated model every tract row is unique and every join to it is
+    many-to-one on validated keys, so each tract appears once and a plain
+    count is exact (and avoids the row expansion of several distinct
+    counts). Unvalidated models may repeat tracts, so they count distinct.
+    """
+    return F.count("cd_setor") if model.row_counts else F.countDistinct("cd_setor")
+
+
 def _district_names(model: CensusModel) -> DataFrame:
     scope = _scope(model)
     return _dim(model, "regional").select(*scope, "cd_regional", "nm_regional")
@@ -83,7 +94,7 @@ def population_by_district(model: CensusModel) -> DataFrame:
     scope = _scope(model)
     grouped = population_rows(model).groupBy(*scope, "nm_regional").agg(
         F.countDistinct("id_bairro").alias("qtd_bairros"),
-        F.countDistinct("cd_setor").alias("qtd_setores"),
+        _tract_count(model).alias("qtd_setores"),
         F.sum("pop_total").alias("pop_total"),
         F.sum("area_km2").alias("area_km2_total"),
         safe_ratio(F.sum("pop_total"), F.sum("area_km2")).alias("densidade_demografica"),
@@ -111,7 +122,7 @@ def densest_neighbourhoods(model: CensusModel, k: int = 10) -> DataFrame:
         population_rows(model)
         .groupBy(*scope, "nm_regional", "nm_bairro")
         .agg(
-            F.countDistinct("cd_setor").alias("qtd_setores"),
+            _tract_count(model).alias("qtd_setores"),
             F.sum("pop_total").alias("pop_total"),
             F.sum("area_km2").alias("__area"),
         )
@@ -364,7 +375,7 @@ def literacy_by_age_band(model: CensusModel) -> DataFrame:
     scope = _scope(model)
     lit = model["indicador_alfabetizacao"]
     rows = tracts_with_names(model).select(*scope, "cd_setor", "nm_regional").join(lit, scope + ["cd_setor"])
-    aggs = [F.countDistinct("cd_setor").alias("qtd_setores")]
+    aggs = [_tract_count(model).alias("qtd_setores")]
     for band in LITERACY_BANDS:
         can, cannot = F.col(f"alf_{band}_sabe_ler"), F.col(f"alf_{band}_nao_sabe_ler")
         aggs.append(ratio_of_sums(cannot, can + cannot).alias(f"taxa_analf_{band}"))
