@@ -11,20 +11,24 @@ from __future__ import annotations
 from importlib import resources
 
 _MODEL_MARK = "-- uses: model"
+_PREFIXES = {"model.sql", "model_national.sql"}
 
 
 def load(name: str) -> str:
     """The SQL of one job, with the model expressions in front when it uses them.
 
-    A file using the model starts with the line ``-- uses: model`` and then
-    continues the ``WITH`` list (a leading comma and more expressions) or
-    goes straight to its ``SELECT``.
+    A file using a model starts with the line ``-- uses: model`` (one
+    municipality) or ``-- uses: model_national`` (every municipality) and
+    then continues that ``WITH`` list (a leading comma and more
+    expressions) or goes straight to its ``SELECT``.
     """
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     if not text.startswith(_MODEL_MARK):
         return text
-    model = resources.files(__name__).joinpath("model.sql").read_text(encoding="utf-8")
-    return model.rstrip() + "\n" + text[len(_MODEL_MARK):].lstrip()
+    first, _, body = text.partition("\n")
+    prefix_name = first[len("-- uses: ") :].strip()
+    prefix = resources.files(__name__).joinpath(f"{prefix_name}.sql").read_text(encoding="utf-8")
+    return prefix.rstrip() + "\n" + body.lstrip()
 
 
 def available() -> list[str]:
@@ -32,7 +36,7 @@ def available() -> list[str]:
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql") and p.name != "model.sql"
+        if p.name.endswith(".sql") and p.name not in _PREFIXES
     )
 
 

@@ -1,0 +1,18 @@
+-- uses: model_national
+, g AS (
+    SELECT s.cd_municipio, r.nm_regional, b.nm_bairro, count(DISTINCT s.cd_setor) AS qtd_setores,
+        CAST(sum(p.pop_total) AS BIGINT) AS pop_total, sum(s.area_km2) AS area
+    FROM setor_censitario s
+JOIN bairro b ON s.cd_municipio = b.cd_municipio AND s.id_bairro = b.id_bairro
+JOIN regional r ON b.cd_municipio = r.cd_municipio AND b.cd_regional = r.cd_regional
+    LEFT JOIN indicador_populacao p ON s.cd_municipio = p.cd_municipio AND s.cd_setor = p.cd_setor
+    GROUP BY s.cd_municipio, r.nm_regional, b.nm_bairro
+    HAVING sum(s.area_km2) > 0 AND sum(p.pop_total) IS NOT NULL
+), d AS (
+    SELECT cd_municipio, nm_regional, nm_bairro, qtd_setores, pop_total, (round((area) * 10000.0) / 10000.0 + 0.0) AS area_km2_total,
+        (round((CAST(pop_total AS DOUBLE) / area) * 100.0) / 100.0 + 0.0) AS densidade_demografica
+    FROM g
+)
+SELECT cd_municipio, nm_regional, nm_bairro, qtd_setores, pop_total, area_km2_total, densidade_demografica
+FROM (SELECT *, row_number() OVER (PARTITION BY cd_municipio ORDER BY densidade_demografica DESC NULLS LAST, nm_regional, nm_bairro) AS rn FROM d)
+WHERE rn <= 10

@@ -1,0 +1,17 @@
+-- uses: model_national
+, munis AS (SELECT DISTINCT CD_MUN AS cd_municipio FROM setores)
+SELECT m.cd_municipio, 'municipio' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM municipio GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'regional' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM regional GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'bairro' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM bairro GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'setor_censitario' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM setor_censitario GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'indicador_populacao' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM indicador_populacao GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'indicador_renda' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM indicador_renda GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'indicador_saneamento' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM indicador_saneamento GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio
+UNION ALL
+SELECT m.cd_municipio, 'indicador_alfabetizacao' AS tabela, CAST(coalesce(c.n, 0) AS BIGINT) AS registros FROM munis m LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM indicador_alfabetizacao GROUP BY cd_municipio) c ON m.cd_municipio = c.cd_municipio

@@ -1,0 +1,48 @@
+-- uses: model_national
+SELECT cd_municipio, 'municipio' AS tabela, 'primary_key' AS restricao, cd_municipio AS chave, count(*) AS ocorrencias FROM municipio GROUP BY cd_municipio, cd_municipio HAVING count(*) > 1 OR cd_municipio IS NULL
+UNION ALL
+SELECT cd_municipio, 'regional' AS tabela, 'primary_key' AS restricao, cd_regional AS chave, count(*) AS ocorrencias FROM regional GROUP BY cd_municipio, cd_regional HAVING count(*) > 1 OR cd_regional IS NULL
+UNION ALL
+SELECT cd_municipio, 'bairro' AS tabela, 'primary_key' AS restricao, id_bairro AS chave, count(*) AS ocorrencias FROM bairro GROUP BY cd_municipio, id_bairro HAVING count(*) > 1 OR id_bairro IS NULL
+UNION ALL
+SELECT cd_municipio, 'setor_censitario' AS tabela, 'primary_key' AS restricao, cd_setor AS chave, count(*) AS ocorrencias FROM setor_censitario GROUP BY cd_municipio, cd_setor HAVING count(*) > 1 OR cd_setor IS NULL
+UNION ALL
+SELECT cd_municipio, 'indicador_populacao' AS tabela, 'primary_key' AS restricao, cd_setor AS chave, count(*) AS ocorrencias FROM indicador_populacao GROUP BY cd_municipio, cd_setor HAVING count(*) > 1 OR cd_setor IS NULL
+UNION ALL
+SELECT cd_municipio, 'indicador_renda' AS tabela, 'primary_key' AS restricao, cd_setor AS chave, count(*) AS ocorrencias FROM indicador_renda GROUP BY cd_municipio, cd_setor HAVING count(*) > 1 OR cd_setor IS NULL
+UNION ALL
+SELECT cd_municipio, 'indicador_saneamento' AS tabela, 'primary_key' AS restricao, cd_setor AS chave, count(*) AS ocorrencias FROM indicador_saneamento GROUP BY cd_municipio, cd_setor HAVING count(*) > 1 OR cd_setor IS NULL
+UNION ALL
+SELECT cd_municipio, 'indicador_alfabetizacao' AS tabela, 'primary_key' AS restricao, cd_setor AS chave, count(*) AS ocorrencias FROM indicador_alfabetizacao GROUP BY cd_municipio, cd_setor HAVING count(*) > 1 OR cd_setor IS NULL
+UNION ALL
+SELECT cd_municipio, 'municipio', 'not_null', 'nm_municipio', count(*) FROM municipio WHERE nm_municipio IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'municipio', 'not_null', 'cd_uf', count(*) FROM municipio WHERE cd_uf IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'municipio', 'not_null', 'nm_uf', count(*) FROM municipio WHERE nm_uf IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'regional', 'not_null', 'nm_regional', count(*) FROM regional WHERE nm_regional IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'regional', 'not_null', 'cd_municipio', count(*) FROM regional WHERE cd_municipio IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'bairro', 'not_null', 'nm_bairro', count(*) FROM bairro WHERE nm_bairro IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'bairro', 'not_null', 'cd_regional', count(*) FROM bairro WHERE cd_regional IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'setor_censitario', 'not_null', 'id_bairro', count(*) FROM setor_censitario WHERE id_bairro IS NULL GROUP BY cd_municipio
+UNION ALL
+SELECT cd_municipio, 'regional', 'foreign_key', cd_municipio, count(*) FROM regional x WHERE cd_municipio IS NOT NULL AND NOT EXISTS (SELECT 1 FROM municipio p WHERE p.cd_municipio = x.cd_municipio AND p.cd_municipio = x.cd_municipio) GROUP BY cd_municipio, cd_municipio
+UNION ALL
+SELECT cd_municipio, 'bairro', 'foreign_key', cd_regional, count(*) FROM bairro x WHERE cd_regional IS NOT NULL AND NOT EXISTS (SELECT 1 FROM regional p WHERE p.cd_municipio = x.cd_municipio AND p.cd_regional = x.cd_regional) GROUP BY cd_municipio, cd_regional
+UNION ALL
+SELECT cd_municipio, 'setor_censitario', 'foreign_key', id_bairro, count(*) FROM setor_censitario x WHERE id_bairro IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bairro p WHERE p.cd_municipio = x.cd_municipio AND p.id_bairro = x.id_bairro) GROUP BY cd_municipio, id_bairro
+UNION ALL
+SELECT cd_municipio, 'indicador_populacao', 'foreign_key', cd_setor, count(*) FROM indicador_populacao x WHERE cd_setor IS NOT NULL AND NOT EXISTS (SELECT 1 FROM setor_censitario p WHERE p.cd_municipio = x.cd_municipio AND p.cd_setor = x.cd_setor) GROUP BY cd_municipio, cd_setor
+UNION ALL
+SELECT cd_municipio, 'indicador_renda', 'foreign_key', cd_setor, count(*) FROM indicador_renda x WHERE cd_setor IS NOT NULL AND NOT EXISTS (SELECT 1 FROM setor_censitario p WHERE p.cd_municipio = x.cd_municipio AND p.cd_setor = x.cd_setor) GROUP BY cd_municipio, cd_setor
+UNION ALL
+SELECT cd_municipio, 'indicador_saneamento', 'foreign_key', cd_setor, count(*) FROM indicador_saneamento x WHERE cd_setor IS NOT NULL AND NOT EXISTS (SELECT 1 FROM setor_censitario p WHERE p.cd_municipio = x.cd_municipio AND p.cd_setor = x.cd_setor) GROUP BY cd_municipio, cd_setor
+UNION ALL
+SELECT cd_municipio, 'indicador_alfabetizacao', 'foreign_key', cd_setor, count(*) FROM indicador_alfabetizacao x WHERE cd_setor IS NOT NULL AND NOT EXISTS (SELECT 1 FROM setor_censitario p WHERE p.cd_municipio = x.cd_municipio AND p.cd_setor = x.cd_setor) GROUP BY cd_municipio, cd_setor
+UNION ALL
+SELECT cd_municipio, 'setor_censitario', 'check', cd_setor, count(*) FROM setor_censitario WHERE area_km2 < 0 GROUP BY cd_municipio, cd_setor
