@@ -22,7 +22,11 @@ def load(name: str) -> str:
     then continues that ``WITH`` list (a leading comma and more
     expressions) or goes straight to its ``SELECT``.
     """
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return load_with_model(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def load_with_model(text: str) -> str:
+    """``text`` with its model prefix expanded (see ``load``)."""
     if not text.startswith(_MODEL_MARK):
         return text
     first, _, body = text.partition("\n")
