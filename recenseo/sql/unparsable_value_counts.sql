@@ -1,0 +1,71 @@
+SELECT 'setores' AS tabela, 'AREA_KM2' AS variavel, 'area_km2' AS campo, count(*) FILTER (WHERE nullif(AREA_KM2, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(AREA_KM2, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(AREA_KM2, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(AREA_KM2, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM setores
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01006' AS variavel, 'pop_total' AS campo, count(*) FILTER (WHERE nullif(V01006, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01006, '') IS NOT NULL AND TRY_CAST(nullif(V01006, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01007' AS variavel, 'pop_masculina' AS campo, count(*) FILTER (WHERE nullif(V01007, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01007, '') IS NOT NULL AND TRY_CAST(nullif(V01007, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01008' AS variavel, 'pop_feminina' AS campo, count(*) FILTER (WHERE nullif(V01008, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01008, '') IS NOT NULL AND TRY_CAST(nullif(V01008, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01031' AS variavel, 'pop_0_4' AS campo, count(*) FILTER (WHERE nullif(V01031, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01031, '') IS NOT NULL AND TRY_CAST(nullif(V01031, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01032' AS variavel, 'pop_5_9' AS campo, count(*) FILTER (WHERE nullif(V01032, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01032, '') IS NOT NULL AND TRY_CAST(nullif(V01032, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01033' AS variavel, 'pop_10_14' AS campo, count(*) FILTER (WHERE nullif(V01033, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01033, '') IS NOT NULL AND TRY_CAST(nullif(V01033, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01034' AS variavel, 'pop_15_19' AS campo, count(*) FILTER (WHERE nullif(V01034, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01034, '') IS NOT NULL AND TRY_CAST(nullif(V01034, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01035' AS variavel, 'pop_20_24' AS campo, count(*) FILTER (WHERE nullif(V01035, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01035, '') IS NOT NULL AND TRY_CAST(nullif(V01035, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01036' AS variavel, 'pop_25_29' AS campo, count(*) FILTER (WHERE nullif(V01036, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01036, '') IS NOT NULL AND TRY_CAST(nullif(V01036, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01037' AS variavel, 'pop_30_39' AS campo, count(*) FILTER (WHERE nullif(V01037, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01037, '') IS NOT NULL AND TRY_CAST(nullif(V01037, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01038' AS variavel, 'pop_40_49' AS campo, count(*) FILTER (WHERE nullif(V01038, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01038, '') IS NOT NULL AND TRY_CAST(nullif(V01038, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01039' AS variavel, 'pop_50_59' AS campo, count(*) FILTER (WHERE nullif(V01039, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01039, '') IS NOT NULL AND TRY_CAST(nullif(V01039, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01040' AS variavel, 'pop_60_69' AS campo, count(*) FILTER (WHERE nullif(V01040, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01040, '') IS NOT NULL AND TRY_CAST(nullif(V01040, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'demografia' AS tabela, 'V01041' AS variavel, 'pop_70_mais' AS campo, count(*) FILTER (WHERE nullif(V01041, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V01041, '') IS NOT NULL AND TRY_CAST(nullif(V01041, '') AS BIGINT) IS NULL) AS invalidas FROM demografia
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, 'V06001' AS variavel, 'responsaveis_domicilio' AS campo, count(*) FILTER (WHERE nullif(V06001, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V06001, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(V06001, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06001, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM renda_responsavel
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, 'V06002' AS variavel, 'moradores_domicilios' AS campo, count(*) FILTER (WHERE nullif(V06002, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V06002, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(V06002, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06002, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM renda_responsavel
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, 'V06003' AS variavel, 'variancia_moradores' AS campo, count(*) FILTER (WHERE nullif(V06003, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V06003, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(V06003, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06003, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM renda_responsavel
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, 'V06004' AS variavel, 'renda_media_responsavel' AS campo, count(*) FILTER (WHERE nullif(V06004, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V06004, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(V06004, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06004, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM renda_responsavel
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, 'V06005' AS variavel, 'variancia_renda_responsavel' AS campo, count(*) FILTER (WHERE nullif(V06005, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V06005, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(V06005, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06005, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM renda_responsavel
+UNION ALL
+SELECT 'renda_responsavel' AS tabela, 'V06006' AS variavel, 'renda_mediana_responsavel' AS campo, count(*) FILTER (WHERE nullif(V06006, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V06006, '') IS NOT NULL AND CASE WHEN regexp_full_match(replace(nullif(V06006, ''), ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(replace(nullif(V06006, ''), ',', '.') AS DOUBLE) END IS NULL) AS invalidas FROM renda_responsavel
+UNION ALL
+SELECT 'domicilio1' AS tabela, 'V00001' AS variavel, 'domicilios_pp_ocupados' AS campo, count(*) FILTER (WHERE nullif(V00001, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00001, '') IS NOT NULL AND TRY_CAST(nullif(V00001, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio1
+UNION ALL
+SELECT 'domicilio2' AS tabela, 'V00111' AS variavel, 'agua_rede_geral' AS campo, count(*) FILTER (WHERE nullif(V00111, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00111, '') IS NOT NULL AND TRY_CAST(nullif(V00111, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio2
+UNION ALL
+SELECT 'domicilio2' AS tabela, 'V00199' AS variavel, 'agua_encanada_interna' AS campo, count(*) FILTER (WHERE nullif(V00199, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00199, '') IS NOT NULL AND TRY_CAST(nullif(V00199, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio2
+UNION ALL
+SELECT 'domicilio2' AS tabela, 'V00201' AS variavel, 'agua_nao_encanada' AS campo, count(*) FILTER (WHERE nullif(V00201, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00201, '') IS NOT NULL AND TRY_CAST(nullif(V00201, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio2
+UNION ALL
+SELECT 'domicilio2' AS tabela, 'V00309' AS variavel, 'esgoto_rede_geral' AS campo, count(*) FILTER (WHERE nullif(V00309, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00309, '') IS NOT NULL AND TRY_CAST(nullif(V00309, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio2
+UNION ALL
+SELECT 'domicilio2' AS tabela, 'V00397' AS variavel, 'lixo_coletado_servico' AS campo, count(*) FILTER (WHERE nullif(V00397, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00397, '') IS NOT NULL AND TRY_CAST(nullif(V00397, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio2
+UNION ALL
+SELECT 'domicilio2' AS tabela, 'V00401' AS variavel, 'lixo_terreno_baldio' AS campo, count(*) FILTER (WHERE nullif(V00401, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00401, '') IS NOT NULL AND TRY_CAST(nullif(V00401, '') AS BIGINT) IS NULL) AS invalidas FROM domicilio2
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00900' AS variavel, 'alf_15mais_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00900, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00900, '') IS NOT NULL AND TRY_CAST(nullif(V00900, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00901' AS variavel, 'alf_15mais_nao_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00901, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00901, '') IS NOT NULL AND TRY_CAST(nullif(V00901, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00852' AS variavel, 'alf_15_29_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00852, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00852, '') IS NOT NULL AND TRY_CAST(nullif(V00852, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00853' AS variavel, 'alf_15_29_nao_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00853, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00853, '') IS NOT NULL AND TRY_CAST(nullif(V00853, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00854' AS variavel, 'alf_30_59_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00854, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00854, '') IS NOT NULL AND TRY_CAST(nullif(V00854, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00855' AS variavel, 'alf_30_59_nao_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00855, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00855, '') IS NOT NULL AND TRY_CAST(nullif(V00855, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00856' AS variavel, 'alf_60mais_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00856, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00856, '') IS NOT NULL AND TRY_CAST(nullif(V00856, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
+UNION ALL
+SELECT 'alfabetizacao' AS tabela, 'V00857' AS variavel, 'alf_60mais_nao_sabe_ler' AS campo, count(*) FILTER (WHERE nullif(V00857, '') IS NOT NULL) AS celulas, count(*) FILTER (WHERE nullif(V00857, '') IS NOT NULL AND TRY_CAST(nullif(V00857, '') AS BIGINT) IS NULL) AS invalidas FROM alfabetizacao
