@@ -173,15 +173,6 @@ def all_violations(
     return out
 
 
-def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(tabela, registros) per table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(n).alias("tabela"), "registros") for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def raise_if_any(violations: DataFrame, sample: int = 20) -> None:
     """Runs the violation job and raises ``ConstraintViolation`` if it finds rows.
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenseo.operators.aggregation import count_rows
-from recenseo.operators.constraints import raise_if_any
 from recenseo.operators.sets import tagged_union
 from recenseo.plans import quality, reports
 from recenseo.plans.model import NATIONAL, CensusModel, build_model, model_row_counts, model_violations, validate
@@ -192,7 +191,6 @@ __all__ = [
     "export_reports",
     "exported_line_counts",
     "full_refresh",
-    "raise_if_any",
     "report_exports",
     "stage_raw_sources",
     "write_model",

@@ -235,10 +235,9 @@ def sanitation_services_by_neighbourhood(model: CensusModel) -> DataFrame:
     rows = tracts_with_names(model).select(*scope, "cd_setor", "id_bairro", "nm_bairro", "nm_regional").join(
         san, scope + ["cd_setor"]
     )
-    return rows.groupBy(*scope, "id_bairro").agg(
-        F.first("nm_bairro").alias("nm_bairro"),
-        F.first("nm_regional").alias("nm_regional"),
-        F.count(F.lit(1)).alias("qtd_setores"),
+    # names depend on the neighbourhood id alone, so grouping by them too changes nothing
+    return rows.groupBy(*scope, "id_bairro", "nm_bairro", "nm_regional").agg(
+        _tract_count(model).alias("qtd_setores"),
         *[F.sum(c).alias(c) for c in SANITATION_MEASURES],
     )
 
