@@ -14,6 +14,7 @@ Layout:
     plans/      the model, quality checks, reports and the full refresh
     streaming/  nothing yet: the extracts are published as whole files
     jobs.py     ready-to-run jobs taking (spark, folder of raw extracts)
+    session.py  recommended Spark settings (adaptive execution, skew joins)
 """
 
 from recenseo.specs import DEFAULT_MUNICIPALITY
