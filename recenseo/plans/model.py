@@ -1,7 +1,7 @@
 """The eight-table census model: territory hierarchy plus four indicator tables.
 
 ``build_model`` turns raw extracts into the model of one municipality (the
-reference layout) or of every municipality at once. In the national form
+standard layout) or of every municipality at once. In the national form
 every table carries ``cd_municipio`` and every key, join and statistic is
 scoped by it, because the placeholder district and neighbourhood codes are
 not unique across municipalities.
