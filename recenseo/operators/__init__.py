@@ -4,6 +4,7 @@ from recenseo.operators.aggregation import (
     collapse_by_min,
     count_rows,
     distinct_counts,
+    exact_median_by,
     moments,
     sum_by,
     zscore,
@@ -44,6 +45,7 @@ __all__ = [
     "combine_indicators",
     "count_rows",
     "distinct_counts",
+    "exact_median_by",
     "filter_territory",
     "fk_violations",
     "maybe_broadcast",

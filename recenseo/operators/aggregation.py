@@ -98,6 +98,7 @@ __all__ = [
     "collapse_by_min",
     "count_rows",
     "distinct_counts",
+    "exact_median_by",
     "moments",
     "ratio_of_sums",
     "sum_by",
@@ -105,3 +106,40 @@ __all__ = [
     "zscore",
     "zscore_index",
 ]
+
+
+def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "mediana") -> DataFrame:
+    """Exact median of ``value`` per group: (keys..., name); the mean of the two middle values when even.
+
+    Built so that no group's values are held in memory at once: values are
+    first counted per (group, value) with a hash aggregate that combines
+    map-side and spills, then a running count over each group's distinct
+    values (a window, whose buffer spills to disk) finds the one or two
+    middle values. State is proportional to a group's distinct values, and
+    disk-backed. Groups with no non-null value are absent.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    hist = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).cast("double").alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    ordered = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    ranked = hist.select(
+        *keys,
+        "__v",
+        F.sum("__c").over(ordered).alias("__upto"),
+        (F.sum("__c").over(ordered) - F.col("__c")).alias("__before"),
+        F.sum("__c").over(whole).alias("__n"),
+    )
+    low = F.floor((F.col("__n") - 1) / 2)
+    high = F.ceil((F.col("__n") - 1) / 2)
+    holds_low = (F.col("__before") <= low) & (low < F.col("__upto"))
+    holds_high = (F.col("__before") <= high) & (high < F.col("__upto"))
+    middle = ranked.where(holds_low | holds_high)
+    return middle.groupBy(*keys).agg(
+        ((F.min("__v") + F.max("__v")) / F.lit(2.0)).alias(name)
+    )

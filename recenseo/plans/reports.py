@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recenseo.functions.aggregates import exact_percentile, ratio_of_sums, weighted_mean
+from recenseo.functions.aggregates import ratio_of_sums, weighted_mean
 from recenseo.functions.columns import round_to, safe_ratio
-from recenseo.operators.aggregation import moments, zscore
+from recenseo.operators.aggregation import exact_median_by, moments, zscore
 from recenseo.operators.filters import require_positive
 from recenseo.operators.joins import maybe_broadcast, with_global_stats, with_hierarchy
 from recenseo.operators.ordering import sort_by, top_k, top_k_per_group
@@ -162,10 +162,12 @@ def income_inequality(model: CensusModel) -> DataFrame:
         "renda_mediana_responsavel",
     ).select(*scope, "cd_setor", "responsaveis_domicilio", "renda_media_responsavel", "renda_mediana_responsavel")
     rows = income.join(_tract_neighbourhood(model), scope + ["cd_setor"])
-    grouped = rows.groupBy(*scope, "cd_regional", "nm_bairro").agg(
-        weighted_mean("renda_media_responsavel", "responsaveis_domicilio").alias("renda_media_ponderada"),
-        exact_percentile("renda_mediana_responsavel", 0.5).alias("renda_mediana_bairro"),
+    group = [*scope, "cd_regional", "nm_bairro"]
+    means = rows.groupBy(*group).agg(
+        weighted_mean("renda_media_responsavel", "responsaveis_domicilio").alias("renda_media_ponderada")
     )
+    medians = exact_median_by(rows, group, "renda_mediana_responsavel", "renda_mediana_bairro")
+    grouped = means.join(medians, group, "left")
     named = grouped.join(_district_names(model), scope + ["cd_regional"]).select(
         *scope,
         "nm_regional",
@@ -193,9 +195,9 @@ def district_median_income(model: CensusModel) -> DataFrame:
     """Exact unweighted median of tract median income per district code."""
     scope = _scope(model)
     rows = model["indicador_renda"].join(_tract_neighbourhood(model), scope + ["cd_setor"])
-    grouped = rows.groupBy(*scope, "cd_regional").agg(
-        exact_percentile("renda_mediana_responsavel", 0.5).alias("mediana")
-    )
+    districts = rows.select(*scope, "cd_regional").distinct()
+    medians = exact_median_by(rows, [*scope, "cd_regional"], "renda_mediana_responsavel", "mediana")
+    grouped = districts.join(medians, [*scope, "cd_regional"], "left")
     return grouped.join(_district_names(model), scope + ["cd_regional"]).select(
         *scope, "cd_regional", "nm_regional", "mediana"
     )
