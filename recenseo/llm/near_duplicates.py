@@ -144,20 +144,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs whose whole shingle sets are similar enough."""
     left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("content").alias("b"), F.col("shingles").alias("b_set"))
     return pairs.join(left, "a").join(right, "b").where(_similar("a_set", "b_set")).select("a", "b")
 
 
-def _candidates(bands: DataFrame, seed: int) -> DataFrame:
-    """Pairs of each member of a band bucket with two members that lead it, by an order that ``seed`` picks.
+def _across_classes(crowded: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
+    """Pairs of members of a bucket with a member of another class there.
 
-    A bucket of n members gives at most 2 n pairs.
+    Eight members lead each bucket with several classes, the ends of four
+    orders that ``seed`` picks. So a bucket of n members gives at most 8 n
+    pairs, and one whose members are all in one class gives none.
     """
-    order = F.col("content") if seed == 0 else F.xxhash64("content", F.lit(seed))
-    leaders = bands.groupBy("band").agg(F.min_by("content", order).alias("first"), F.max_by("content", order).alias("last")).where("first <> last")
-    pairs = bands.join(leaders, "band").select("content", F.explode(F.array("first", "last")).alias("leader")).where("content <> leader")
-    return pairs.select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct()
+    members = crowded.join(classes, F.col("content") == F.col("node"), "left").select("band", "content", F.coalesce("component", "content").alias("class"))
+    orders = [F.struct(F.xxhash64("class", F.lit(n)), F.xxhash64("content", F.lit(n)), "class", "content") for n in range(4 * seed, 4 * seed + 4)]
+    ends = F.array(*[end(order) for order in orders for end in (F.min, F.max)])
+    leaders = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), ends.alias("leaders")).where("least <> most")
+    pairs = members.join(leaders, "band").select("content", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
+    return pairs.select(F.least("content", "leader.content").alias("a"), F.greatest("content", "leader.content").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,34 +176,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and ``kept`` (one row of each class, that with the smallest id; null ids
     come last). Other columns of ``docs`` are not read.
 
-    Texts with the same shingles are one node. In each band bucket all members
-    are compared with the bucket's leaders, exactly, on whole shingle sets.
-    Further rounds take other leaders and compare only members whose classes
-    still differ, until a round joins nothing.
+    Each text is compared, exactly and on whole shingle sets, with one text
+    that leads one of its band buckets. Further rounds compare across the
+    classes that still meet in a bucket, with other leaders each time, until a
+    round joins nothing.
     """
     narrow = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     sketched = stored(
         narrow.mapInArrow(_sketches, f"id {kind}, text_key long, content long, bands array<long>, shingles binary").withColumn("row", F.monotonically_increasing_id()), "sketches"
     )
-    bands = sketched.where("content is not null").select("content", F.explode_outer("bands").alias("band"))
-    sets = sketched.where("content is not null").select("content", "shingles").dropDuplicates(["content"])
-    links, classes, seed = None, None, 0
+    # texts with the same shingles are one node from here on
+    bands = sketched.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands")).select("content", F.explode_outer("bands").alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first <> last").drop("last")
+    crowded = stored(bands.join(leaders, "band"), "crowded")
+    members = crowded.groupBy("content").agg(F.min("first").alias("first"))
+    sets = stored(sketched.select("content", "shingles").join(members.select("content").hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
+    links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
+    classes, seed = connected_components(links), 0
     while True:
-        pairs = _candidates(bands, seed)
-        if classes is not None:
-            a = classes.select(F.col("node").alias("a"), F.col("component").alias("a_class"))
-            b = classes.select(F.col("node").alias("b"), F.col("component").alias("b_class"))
-            pairs = pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(a_class, a) <> coalesce(b_class, b)").select("a", "b")
-        found = stored(_verified(pairs, sets), "verified")
+        found = stored(_verified(_across_classes(crowded, classes, seed), sets), "verified")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
+        links, seed = links.union(found), seed + 1
         classes = connected_components(links)
-        seed += 1
-    nodes = sketched.select("id", "text_key", "row", "content")
-    if classes is not None:
-        nodes = nodes.join(classes, F.col("content") == F.col("node"), "left").withColumn("content", F.coalesce("component", "content"))
+    nodes = sketched.join(classes, F.col("content") == F.col("node"), "left").select("id", "text_key", "row", F.coalesce("component", "content").alias("content"))
     # a row without words has no node and stands alone under its row number
     nodes = nodes.select("id", "text_key", "row", F.coalesce("content", "row").alias("group"), F.col("content").isNull().alias("wordless"))
     groups = nodes.groupBy("group", "wordless").agg(F.count("*").alias("class_size"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
