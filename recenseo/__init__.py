@@ -1,6 +1,6 @@
 """recenseo: small-area census analytics on Spark.
 
-Reads raw census extracts (all-text CSV, zipped CSV or Parquet), builds a
+Reads raw census extracts (all-text CSV or Parquet), builds a
 validated model of one municipality (or of every one) with territory,
 population, income, sanitation and literacy tables, and produces quality
 checks and reports on density, income inequality, sewerage coverage and
@@ -10,9 +10,8 @@ plans and distributes.
 Layout:
     functions/  column helpers (parsing, defaults, keys, rounding, report aggregates)
     operators/  relational blocks (filters, joins, aggregations, ordering, unions, constraints)
-    sources/    CSV and ZIP readers, staging and model tables, CSV exports, output folders
+    sources/    CSV reader, staging and model tables, CSV exports, output folders
     plans/      the model, quality checks, reports and the full refresh
-    streaming/  nothing yet: the extracts are published as whole files
     jobs.py     ready-to-run jobs taking (spark, folder of raw extracts)
     session.py  recommended Spark settings (adaptive execution, skew joins)
 """

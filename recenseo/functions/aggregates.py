@@ -27,16 +27,3 @@ def weighted_mean(value: ColumnLike, weight: ColumnLike) -> Column:
     """sum(value * weight) / sum(weight); weights of null values stay in the denominator."""
     v, w = _col(value), _col(weight)
     return F.try_divide(F.sum(v * w).cast("double"), F.sum(w).cast("double"))
-
-
-def exact_percentile(c: ColumnLike, p: float = 0.5, frequency: ColumnLike | None = None) -> Column:
-    """Exact, linearly interpolated percentile of the non-null values (the median by default).
-
-    Spark keeps a value -> count map per group and merges the maps after
-    the shuffle, so memory grows with the distinct values of a group, not
-    with its rows. Pass ``frequency`` to feed pre-counted (value, count)
-    pairs, which shrinks the shuffle further.
-    """
-    if frequency is None:
-        return F.percentile(_col(c).cast("double"), F.lit(p))
-    return F.percentile(_col(c).cast("double"), F.lit(p), _col(frequency))

@@ -30,7 +30,7 @@ from recenseo.plans import pipeline, quality, reports
 from recenseo.plans.model import NATIONAL, CensusModel, build_model, validated_model
 from recenseo.sources.csv import export_csv, read_exported_csv
 from recenseo.sources.tables import load_raw_sources, load_table, source_paths, stage
-from recenseo.sources.workspace import output_path
+from recenseo.sources.workspace import output_path, stored
 from recenseo.specs import (
     DEFAULT_MUNICIPALITY,
     INDICATOR_TABLES,
@@ -58,25 +58,38 @@ def dictionary(spark: SparkSession, source_dir: str) -> list[tuple[str, str, str
     return [(r["campo"], r["tabela"], r["variavel"], r["tipo"]) for r in rows]
 
 
-# Cached validated models, one per (session, source folder, municipality): a
-# new build releases the previous cache of the same key, so a long session
-# holds at most one cached model per source and municipality.
-_CACHED: dict[tuple[int, str, str], CensusModel] = {}
+# Validated models by (session, source folder, municipality), built once and
+# shared by all jobs that read them.
+_MODELS: dict[tuple[int, str, str], CensusModel] = {}
 
 
 def model_of(spark: SparkSession, source_dir: str, municipality=M) -> CensusModel:
     """The validated model of one municipality (raises ``ConstraintViolation``).
 
-    The model is cached for the jobs reading it; an earlier cached model of
-    the same source and municipality is released first.
+    Built and cached on first use. Call ``forget_models`` after the extracts
+    have changed.
     """
     key = (id(spark), source_dir.rstrip("/"), str(municipality))
-    previous = _CACHED.pop(key, None)
-    if previous is not None:
-        previous.unpersist()
-    model = validated_model(raw_tables(spark, source_dir, MODEL_SOURCES), municipality)
-    _CACHED[key] = model
-    return model
+    if key not in _MODELS:
+        _MODELS[key] = validated_model(raw_tables(spark, source_dir, MODEL_SOURCES), municipality)
+    return _MODELS[key]
+
+
+def forget_models() -> None:
+    """Releases all cached models; the next job builds its model anew."""
+    while _MODELS:
+        _MODELS.popitem()[1].unpersist()
+
+
+def exported(report: DataFrame, job: str, file: str, single: bool = True) -> DataFrame:
+    """Writes a result as headered CSV under its file name and returns its rows.
+
+    The result is computed once and stored; the CSV file and the caller read
+    the stored rows. ``single`` keeps the row order in one file.
+    """
+    rows = stored(report.coalesce(1) if single else report, job)
+    export_csv(rows, output_path(report.sparkSession, job, file), single_file=single, ordered=single)
+    return rows
 
 
 def national_model(spark: SparkSession, source_dir: str) -> CensusModel:
@@ -294,23 +307,23 @@ def positive_income_rows(spark: SparkSession, source_dir: str, municipality=M) -
 
 
 def population_by_district(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return reports.population_by_district(model_of(spark, source_dir, municipality))
+    return exported(reports.population_by_district(model_of(spark, source_dir, municipality)), "population_by_district", "populacao_por_regional.csv")
 
 
 def densest_neighbourhoods(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return reports.densest_neighbourhoods(model_of(spark, source_dir, municipality))
+    return exported(reports.densest_neighbourhoods(model_of(spark, source_dir, municipality)), "densest_neighbourhoods", "bairros_maior_densidade.csv")
 
 
 def income_inequality(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return reports.income_inequality(model_of(spark, source_dir, municipality))
+    return exported(reports.income_inequality(model_of(spark, source_dir, municipality)), "income_inequality", "desigualdade_bairros.csv")
 
 
 def sanitation_vs_income(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return reports.sanitation_vs_income(model_of(spark, source_dir, municipality))
+    return exported(reports.sanitation_vs_income(model_of(spark, source_dir, municipality)), "sanitation_vs_income", "saneamento_renda.csv")
 
 
 def vulnerability_index(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return reports.vulnerability_index(model_of(spark, source_dir, municipality))
+    return exported(reports.vulnerability_index(model_of(spark, source_dir, municipality)), "vulnerability_index", "vulnerabilidade.csv")
 
 
 def age_bands_by_district(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
@@ -459,15 +472,15 @@ def most_populous_tracts(spark: SparkSession, source_dir: str, municipality=M, k
 
 
 def model_row_counts(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return mb.model_row_counts(model_of(spark, source_dir, municipality))
+    return exported(mb.model_row_counts(model_of(spark, source_dir, municipality)), "model_row_counts", "contagem_tabelas.csv")
 
 
 def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.staging_row_counts(raw_tables(spark, source_dir))
+    return exported(quality.staging_row_counts(raw_tables(spark, source_dir)), "staging_row_counts", "contagem_staging.csv")
 
 
 def missing_indicator_report(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
-    return quality.missing_indicator_report(model_of(spark, source_dir, municipality))
+    return exported(quality.missing_indicator_report(model_of(spark, source_dir, municipality)), "missing_indicator_report", "setores_sem_dados.csv", single=False)
 
 
 # Storage and exports -------------------------------------------------------------------
@@ -501,7 +514,7 @@ def build_census_model(spark: SparkSession, source_dir: str, municipality=M) ->
 
 
 def build_national_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds every municipality's model, stores the valid ones; returns (cd_municipio, valido, violacoes)."""
+    """Builds and stores the model of every municipality; returns (cd_municipio, valido, violacoes)."""
     raw = raw_tables(spark, source_dir, MODEL_SOURCES)
     _, status = pipeline.build_national_model(raw, output_path(spark, "build_census_model_all_municipalities"))
     return status

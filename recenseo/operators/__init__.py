@@ -6,9 +6,7 @@ from recenseo.operators.aggregation import (
     distinct_counts,
     exact_median_by,
     moments,
-    sum_by,
     zscore,
-    zscore_index,
 )
 from recenseo.operators.constraints import (
     ConstraintViolation,
@@ -28,7 +26,6 @@ from recenseo.operators.filters import (
 from recenseo.operators.joins import (
     attach_optional,
     combine_indicators,
-    maybe_broadcast,
     missing_from,
     restrict_to,
     with_global_stats,
@@ -48,7 +45,6 @@ __all__ = [
     "exact_median_by",
     "filter_territory",
     "fk_violations",
-    "maybe_broadcast",
     "missing_from",
     "moments",
     "null_violations",
@@ -60,7 +56,6 @@ __all__ = [
     "require_positive",
     "restrict_to",
     "sort_by",
-    "sum_by",
     "tagged_union",
     "top_k",
     "top_k_per_group",
@@ -68,5 +63,4 @@ __all__ = [
     "with_hierarchy",
     "with_rank",
     "zscore",
-    "zscore_index",
 ]

@@ -35,11 +35,6 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str])
     return df.groupBy(*keys).agg(*[F.countDistinct(c).alias(name) for name, c in cols.items()])
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Grouped sums that skip nulls; an all-null group gives null."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
-
-
 def moments(df: DataFrame, cols: Mapping[str, tuple[str, str]], scope: Sequence[str] = ()) -> DataFrame:
     """Mean and sample standard deviation (n - 1) of several columns.
 
@@ -64,36 +59,6 @@ def zscore(value: Column | str, mean: Column | str, std: Column | str) -> Column
     return F.try_divide(v - m, s)
 
 
-def zscore_index(
-    df: DataFrame,
-    signs: Mapping[str, int],
-    name: str = "indice",
-    scope: Sequence[str] = (),
-    z_names: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Standardises each signed column over all rows (or per scope) and adds them.
-
-    The statistics come from one small aggregate joined back by
-    ``with_global_stats``; no unpartitioned window is used. ``z_names``
-    optionally keeps each z-score under a column name.
-    """
-    from recenseo.operators.joins import with_global_stats
-
-    spec = {c: (f"__mean_{c}", f"__std_{c}") for c in signs}
-    stats = moments(df, spec, scope)
-    joined = with_global_stats(df, stats, scope)
-    total: Column | None = None
-    for c, sign in signs.items():
-        z = zscore(c, spec[c][0], spec[c][1])
-        if z_names and c in z_names:
-            joined = joined.withColumn(z_names[c], z)
-            z = F.col(z_names[c])
-        term = z if sign > 0 else -z
-        total = term if total is None else total + term
-    helper_cols = [n for pair in spec.values() for n in pair]
-    return joined.withColumn(name, total).drop(*helper_cols)
-
-
 __all__ = [
     "collapse_by_min",
     "count_rows",
@@ -101,10 +66,8 @@ __all__ = [
     "exact_median_by",
     "moments",
     "ratio_of_sums",
-    "sum_by",
     "weighted_mean",
     "zscore",
-    "zscore_index",
 ]
 
 

@@ -173,11 +173,14 @@ def all_violations(
     return out
 
 
-def raise_if_any(violations: DataFrame, sample: int = 20) -> None:
+def raise_if_any(violations: DataFrame) -> None:
     """Runs the violation job and raises ``ConstraintViolation`` if it finds rows.
 
-    Only a bounded sample of violations reaches the driver.
+    The error names every broken constraint once, with its number of rows and
+    one of the keys that break it, so what reaches the driver is bounded by
+    the number of declared constraints.
     """
-    found = [r.asDict() for r in violations.limit(sample).collect()]
+    broken = violations.groupBy("tabela", "restricao").agg(F.min("chave").alias("chave"), F.sum("ocorrencias").alias("ocorrencias"))
+    found = [r.asDict() for r in broken.orderBy("tabela", "restricao").collect()]
     if found:
         raise ConstraintViolation(found)

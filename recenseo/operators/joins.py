@@ -1,10 +1,9 @@
 """Joins between tract-keyed tables and the territory hierarchy.
 
 Big tables meet only on the tract key, which is close to unique, so their
-shuffles are even. Joins to the hierarchy (neighbourhoods, districts) use a
-broadcast only when the caller passes a measured row count under the limit;
-otherwise Spark plans a shuffle join and adaptive execution may still turn
-it into a broadcast after measuring the real size, or split a hot key.
+shuffles are even. Joins to the hierarchy (neighbourhoods, districts) carry
+no hints: adaptive execution measures the real sizes, and then broadcasts a
+small side or splits a hot key.
 """
 
 from __future__ import annotations
@@ -14,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit for broadcasting a side whose size was measured by the caller.
-# Hierarchy rows are short (a few codes and names), so this stays far below
-# the default adaptive broadcast threshold in bytes.
-BROADCAST_ROW_LIMIT = 200_000
-
 Keys = str | Sequence[str]
 
 
@@ -26,13 +20,6 @@ def _keys(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def maybe_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only if its measured row count is known and small."""
-    if rows is not None and rows <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def restrict_to(df: DataFrame, tracts: DataFrame, key: str, tract_key: str = "cd_setor") -> DataFrame:
     """Inner equi-join of a national extract to the selected tracts.
 
@@ -48,14 +35,10 @@ def with_hierarchy(
     neighbourhoods: DataFrame,
     districts: DataFrame,
     scope: Sequence[str] = (),
-    neighbourhood_rows: int | None = None,
-    district_rows: int | None = None,
 ) -> DataFrame:
     """Chained many-to-one inner joins: tract -> neighbourhood -> district."""
     scope = list(scope)
-    nb = maybe_broadcast(neighbourhoods, neighbourhood_rows)
-    ds = maybe_broadcast(districts, district_rows)
-    return tracts.join(nb, scope + ["id_bairro"], "inner").join(ds, scope + ["cd_regional"], "inner")
+    return tracts.join(neighbourhoods, scope + ["id_bairro"], "inner").join(districts, scope + ["cd_regional"], "inner")
 
 
 def attach_optional(left: DataFrame, right: DataFrame, left_key: Keys, right_key: Keys | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from recenseo.operators.aggregation import count_rows
 from recenseo.operators.constraints import all_violations, raise_if_any
 from recenseo.operators.filters import filter_territory, project_variables, require_key
 from recenseo.operators.sets import tagged_union
+from recenseo.sources.workspace import stored
 from recenseo.specs import (
     DEFAULT_MUNICIPALITY,
     MODEL,
@@ -225,20 +226,22 @@ class CensusModel:
         base = {n: df.persist(level) for n, df in self.base.items()}
         return replace(self, tables={n: df.persist(level) for n, df in self.tables.items()}, base=base)
 
-    def checkpoint(self) -> CensusModel:
-        """Writes every table to the session's checkpoint directory and cuts lineage."""
-        return replace(self, tables={n: df.checkpoint(eager=True) for n, df in self.tables.items()}, base={})
-
     def unpersist(self) -> None:
         for df in [*self.tables.values(), *self.base.values()]:
             df.unpersist()
 
 
 def build_model(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY) -> CensusModel:
-    """All eight tables of one municipality, or of every one with ``NATIONAL`` (lazy, unvalidated)."""
+    """All eight tables of one municipality, or of every one with ``NATIONAL`` (unvalidated).
+
+    The tables are lazy, but the national territory aggregate, which half of
+    them come from, is stored first, so the largest extract is read once.
+    """
     if municipality is not NATIONAL:
         municipality = as_code_text(municipality)
     groups = territory_groups(raw["setores"], municipality)
+    if municipality is NATIONAL:
+        groups = stored(groups, "territory")
     tracts = tracts_from_groups(groups, municipality)
     tables = {
         "municipio": municipality_from_groups(groups),
@@ -275,20 +278,20 @@ def model_row_counts(model: CensusModel) -> DataFrame:
     return tagged_union({name: count_rows(model[name]) for name in MODEL_ORDER})
 
 
-def validate(model: CensusModel, sample: int = 20) -> CensusModel:
+def validate(model: CensusModel) -> CensusModel:
     """Raises ``ConstraintViolation`` naming the broken constraints; otherwise returns the model
-    with measured row counts (used to decide which hierarchy joins may broadcast).
+    with measured row counts.
 
     One job computes a summary per (table, constraint) together with the
     row count of every table; only when something is wrong does a second
-    job fetch a bounded sample of the offending keys for the message.
+    job look for a key to show with each broken constraint.
     """
     violations = model_violations(model)
     summary = violations.groupBy("tabela", "restricao").agg(F.sum("ocorrencias").alias("n"))
     counts = model_row_counts(model).select("tabela", F.lit("__rows").alias("restricao"), F.col("registros").alias("n"))
     found = summary.unionByName(counts).collect()
     if any(r["restricao"] != "__rows" for r in found):
-        raise_if_any(violations, sample)
+        raise_if_any(violations)
     rows = {r["tabela"]: r["n"] for r in found if r["restricao"] == "__rows"}
     return replace(model, row_counts=rows)
 

@@ -49,9 +49,12 @@ def write_model(model: CensusModel, model_dir: str, partition_by_scope: bool = T
     stored = {}
     for name in MODEL_ORDER:
         path = _join(model_dir, name)
-        writer = model[name].write.mode("overwrite")
+        table = model[name]
         if model.scope and partition_by_scope:
-            writer = writer.partitionBy(*model.scope)
+            # brings a municipality's rows together, so files don't grow with tasks, and splits large ones
+            writer = table.hint("rebalance", *model.scope).write.mode("overwrite").partitionBy(*model.scope)
+        else:
+            writer = table.write.mode("overwrite")
         writer.parquet(path)
         # the schema is known, so an empty table reads back without inference
         stored[name] = spark.read.schema(model[name].schema).parquet(path)
@@ -73,40 +76,31 @@ def build_census_model(raw: Mapping[str, DataFrame], model_dir: str, municipalit
 
 
 def build_national_model(raw: Mapping[str, DataFrame], model_dir: str) -> tuple[CensusModel, DataFrame]:
-    """Builds every municipality's model at once and stores those that pass validation.
+    """Builds and stores the model of every municipality, with what is wrong beside it.
 
-    Returns the stored model and one row per municipality: ``cd_municipio``,
-    ``valido`` and ``violacoes`` (violation rows found). A municipality with
-    any violation is left out of the stored tables, just as a single
-    municipality's build would fail; the others are written partitioned by
-    municipality code.
+    All municipalities are in the eight tables, partitioned by municipality
+    code. ``violacoes`` beside them has every broken constraint by key, and
+    ``validacao`` one row per municipality: ``cd_municipio``, ``valido`` and
+    ``violacoes`` (violation rows found). Returns the stored model and the
+    latter. The checks read the stored tables, so nothing is built twice.
     """
-    model = build_model(raw, NATIONAL).persist()
-    try:
-        spark = model["municipio"].sparkSession
-        found = model_violations(model).groupBy("cd_municipio").agg(F.count(F.lit(1)).alias("violacoes"))
-        munis = raw["setores"].select(F.col("CD_MUN").alias("cd_municipio")).distinct()
-        status = munis.join(found, "cd_municipio", "left").select(
-            "cd_municipio",
-            F.coalesce("violacoes", F.lit(0)).cast("bigint").alias("violacoes"),
-        )
-        status = status.withColumn("valido", F.col("violacoes") == 0)
-        status_path = _join(model_dir, "_validacao")
-        status.write.mode("overwrite").parquet(status_path)
-        status = spark.read.parquet(status_path)
-        valid = status.where("valido").select("cd_municipio")
-        kept = CensusModel({n: df.join(valid, "cd_municipio", "left_semi") for n, df in model.tables.items()}, model.scope)
-        stored = write_model(kept, model_dir)
-        return stored, status.select("cd_municipio", "valido", "violacoes")
-    finally:
-        model.unpersist()
+    model = write_model(build_model(raw, NATIONAL), model_dir)
+    spark = raw["setores"].sparkSession
+    paths = {name: _join(model_dir, name) for name in ("violacoes", "validacao")}
+    model_violations(model).write.mode("overwrite").parquet(paths["violacoes"])
+    found = spark.read.parquet(paths["violacoes"]).groupBy("cd_municipio").agg(F.count(F.lit(1)).alias("violacoes"))
+    municipalities = raw["setores"].select(F.col("CD_MUN").alias("cd_municipio")).distinct()
+    count = F.coalesce("violacoes", F.lit(0)).cast("bigint")
+    status = municipalities.join(found, "cd_municipio", "left").select("cd_municipio", (count == 0).alias("valido"), count.alias("violacoes"))
+    status.write.mode("overwrite").parquet(paths["validacao"])
+    return model, spark.read.parquet(paths["validacao"])
 
 
 def check_exports(model: CensusModel, staged: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, bool]]:
-    """The three quality-check results by file name, with whether their row order matters."""
+    """The three quality-check results by file name, with whether each is one sorted or short file."""
     return {
-        "contagem_tabelas.csv": (model_row_counts(model), False),
-        "contagem_staging.csv": (quality.staging_row_counts(staged), False),
+        "contagem_tabelas.csv": (model_row_counts(model), True),
+        "contagem_staging.csv": (quality.staging_row_counts(staged), True),
         "setores_sem_dados.csv": (quality.missing_indicator_report(model), False),
     }
 
@@ -123,11 +117,14 @@ def report_exports(model: CensusModel) -> dict[str, tuple[DataFrame, bool]]:
 
 
 def export_all(outputs: Mapping[str, tuple[DataFrame, bool]], folder: str) -> dict[str, str]:
-    """Writes each result as one headered CSV file; returns file name -> path."""
+    """Writes each result as headered CSV; returns file name -> path.
+
+    What may be as long as the list of tracts is written as several files.
+    """
     paths = {}
-    for name, (df, ordered) in outputs.items():
+    for name, (df, single) in outputs.items():
         path = _join(folder, name)
-        export_csv(df, path, single_file=True, ordered=ordered)
+        export_csv(df, path, single_file=single, ordered=single)
         paths[name] = path
     return paths
 

@@ -21,9 +21,10 @@ from recenseo.functions.aggregates import ratio_of_sums, weighted_mean
 from recenseo.functions.columns import round_to, safe_ratio
 from recenseo.operators.aggregation import exact_median_by, moments, zscore
 from recenseo.operators.filters import require_positive
-from recenseo.operators.joins import maybe_broadcast, with_global_stats, with_hierarchy
+from recenseo.operators.joins import with_global_stats, with_hierarchy
 from recenseo.operators.ordering import sort_by, top_k, top_k_per_group
 from recenseo.plans.model import CensusModel
+from recenseo.sources.workspace import stored
 from recenseo.specs import POPULATION_MEASURES, SANITATION_MEASURES
 
 
@@ -31,10 +32,6 @@ def _scope(model: CensusModel) -> list[str]:
     return list(model.scope)
 
 
-def _dim(model: CensusModel, name: str) -> DataFrame:
-    return maybe_broadcast(model[name], model.row_counts.get(name))
-
-
 def tracts_with_names(model: CensusModel) -> DataFrame:
     """Each tract row with its neighbourhood and district (inner joins on id_bairro, cd_regional)."""
     scope = _scope(model)
@@ -43,8 +40,6 @@ def tracts_with_names(model: CensusModel) -> DataFrame:
         model["bairro"].select(*scope, "id_bairro", "cd_bairro", "nm_bairro", "cd_regional"),
         model["regional"].select(*scope, "cd_regional", "nm_regional"),
         scope,
-        model.row_counts.get("bairro"),
-        model.row_counts.get("regional"),
     )
     return rows.select(
         *scope, "cd_setor", "id_bairro", "situacao", "area_km2", "cd_bairro", "nm_bairro", "cd_regional", "nm_regional"
@@ -54,7 +49,7 @@ def tracts_with_names(model: CensusModel) -> DataFrame:
 def _tract_neighbourhood(model: CensusModel) -> DataFrame:
     """Tract rows with the district code and name of their neighbourhood (no district name)."""
     scope = _scope(model)
-    nb = _dim(model, "bairro").select(*scope, "id_bairro", "cd_regional", "nm_bairro")
+    nb = model["bairro"].select(*scope, "id_bairro", "cd_regional", "nm_bairro")
     return model["setor_censitario"].select(*scope, "cd_setor", "id_bairro").join(nb, scope + ["id_bairro"])
 
 
@@ -71,7 +66,7 @@ def _tract_count(model: CensusModel):
 
 def _district_names(model: CensusModel) -> DataFrame:
     scope = _scope(model)
-    return _dim(model, "regional").select(*scope, "cd_regional", "nm_regional")
+    return model["regional"].select(*scope, "cd_regional", "nm_regional")
 
 
 # Population by district ----------------------------------------------------
@@ -321,9 +316,9 @@ _STATS = {
 def vulnerability_with_stats(model: CensusModel, min_households: int = 20) -> DataFrame:
     """Each base group with the means and sample deviations of I, S and A over all kept groups."""
     scope = _scope(model)
-    # One row per neighbourhood group; kept so the statistics and the rows
+    # One row per neighbourhood group; stored so the statistics and the rows
     # that use them come from one computation.
-    base = vulnerability_base(model, min_households).drop("total_domicilios").persist()
+    base = stored(vulnerability_base(model, min_households).drop("total_domicilios"), "vulnerability")
     stats = moments(base, _STATS, scope)
     return with_global_stats(base, stats, scope)
 

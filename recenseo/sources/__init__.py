@@ -1,4 +1,4 @@
-"""Sources and sinks: raw CSV and zipped CSV extracts, staging and model tables, CSV exports."""
+"""Sources and sinks: raw CSV extracts, staging and model tables, CSV exports."""
 
 from recenseo.sources.csv import export_csv, pick_separator, read_exported_csv, read_raw_csv
 from recenseo.sources.tables import (
@@ -11,15 +11,12 @@ from recenseo.sources.tables import (
     stage,
     table_violations,
 )
-from recenseo.sources.workspace import checkpoint_dir, output_path, output_root
-from recenseo.sources.zipped import MemberNotFound, choose_member, read_zipped_csv
+from recenseo.sources.workspace import checkpoint_dir, output_path, output_root, stored
 
 __all__ = [
-    "MemberNotFound",
     "MissingInputs",
     "bind_columns",
     "checkpoint_dir",
-    "choose_member",
     "export_csv",
     "load_raw_sources",
     "load_table",
@@ -29,8 +26,8 @@ __all__ = [
     "read_exported_csv",
     "read_raw",
     "read_raw_csv",
-    "read_zipped_csv",
     "source_paths",
     "stage",
+    "stored",
     "table_violations",
 ]

@@ -48,6 +48,7 @@ def read_raw_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
+        .option("columnPruning", False)  # else a short line passes when the query needs none of its missing fields
         .csv(path)
     )
     return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
@@ -93,6 +94,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str |
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
     )
     if schema is not None:
         reader = reader.schema(schema)

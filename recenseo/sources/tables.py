@@ -15,6 +15,7 @@ from recenseo.operators.constraints import (
     pk_violations,
     raise_if_any,
 )
+from recenseo.sources.workspace import stored
 from recenseo.specs import RAW_ORDER, RAW_TABLES, TableSpec
 
 
@@ -27,16 +28,9 @@ class MissingInputs(FileNotFoundError):
         super().__init__("missing raw inputs:\n" + "\n".join(lines))
 
 
-def read_raw(spark: SparkSession, path: str, member: str | None = None) -> DataFrame:
-    """Reads one raw extract by its file kind: Parquet, CSV or a ZIP holding a CSV."""
-    lower = path.lower().rstrip("/")
-    if lower.endswith(".zip"):
-        from recenseo.sources.zipped import read_zipped_csv
-
-        if member is None:
-            raise ValueError(f"{path}: name the CSV member to read from the archive")
-        return read_zipped_csv(spark, path, member)
-    if lower.endswith(".csv"):
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Reads one raw extract by its file kind: Parquet or CSV."""
+    if path.lower().rstrip("/").endswith(".csv"):
         from recenseo.sources.csv import read_raw_csv
 
         return read_raw_csv(spark, path)
@@ -52,17 +46,24 @@ def source_paths(source_dir: str, names: Sequence[str] = RAW_ORDER, suffix: str
 def load_raw_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Opens every raw extract, reporting all missing inputs in one error.
 
-    Opening a source reads only its schema; rows are read by later jobs.
+    Where ``<name>.parquet`` is absent, the published CSV file of the same
+    folder is read. Opening a source reads only its schema; rows are read by
+    later jobs.
     """
     frames: dict[str, DataFrame] = {}
     missing: dict[str, str] = {}
     for name, path in paths.items():
-        member = RAW_TABLES[name][2] if name in RAW_TABLES else None
-        try:
-            frames[name] = read_raw(spark, path, member)
-        except (AnalysisException, FileNotFoundError) as exc:
-            if isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        candidates = [path]
+        if name in RAW_TABLES and path.endswith(f"/{name}.parquet"):
+            candidates.append(f"{path.rsplit('/', 1)[0]}/{RAW_TABLES[name][2]}")
+        for candidate in candidates:
+            try:
+                frames[name] = read_raw(spark, candidate)
+                break
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+        else:
             missing[name] = path
     if missing:
         raise MissingInputs(missing)
@@ -137,7 +138,7 @@ def load_table(
     naming the constraint and leaves any earlier copy at ``path`` untouched.
     Returns the stored table read back.
     """
-    typed = bind_columns(df, spec)
+    typed = stored(bind_columns(df, spec), spec.name)  # computed once, to check and to write
     raise_if_any(table_violations(typed, spec, parents))
     typed.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -10,8 +10,9 @@ temporary folder on a cluster.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "recenseo.output.dir"
 
@@ -47,3 +48,15 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """``output_root`` joined with ``parts``."""
     return "/".join([output_root(spark), *[p.strip("/") for p in parts]])
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder under the output root, and read back.
+
+    Cuts the lineage: a lost executor costs a re-read of the files, never the
+    work before them, and later readers share one computation.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

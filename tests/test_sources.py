@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import os
-import zipfile
 
 import pytest
 
 from recenseo.sources import (
-    MemberNotFound,
-    choose_member,
     export_csv,
     read_exported_csv,
     read_raw_csv,
-    read_zipped_csv,
     stage,
 )
 
@@ -37,35 +33,6 @@ def test_raw_csv_fails_on_a_short_line(spark, scratch):
         read_raw_csv(spark, path).collect()
 
 
-def test_choose_member_rules():
-    names = ["leia.txt", "dados/2022/AGREGADOS_X.csv", "outro/Y.csv"]
-    assert choose_member(names, "Agregados_X.csv") == "dados/2022/AGREGADOS_X.csv"
-    assert choose_member(["a/Agregados_X.CSV"], "agregados_x.csv") == "a/Agregados_X.CSV"
-    with pytest.raises(MemberNotFound, match="no CSV found"):
-        choose_member(["leia.txt"], "Agregados_X.csv")
-    with pytest.raises(MemberNotFound, match="outro/Y.csv"):
-        choose_member(["outro/Y.csv", "z/W.csv"], "Agregados_X.csv")
-
-
-def test_zipped_csv_is_decoded_on_executors(spark, scratch):
-    archive = os.path.join(scratch, "a.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        z.writestr("leia.txt", "texto\n")
-        z.writestr("fundo/pasta/EXTRATO.csv", RAW_TEXT)
-        z.writestr("outro/outro.csv", "a;b\n1;2\n")
-    df = read_zipped_csv(spark, archive, "extrato.csv", partitions=2)
-    assert df.columns == ["CD_setor", "NM", "V1"]
-    assert sorted(tuple(r) for r in df.collect()) == [("001", " Alfa ", "0,5"), ("002", 'Be"ta', None), ("003", "x;y", "10")]
-
-
-def test_zip_without_matching_csv_lists_candidates(spark, scratch):
-    archive = os.path.join(scratch, "b.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        z.writestr("outro/outro.csv", "a;b\n1;2\n")
-    with pytest.raises(Exception, match="outro/outro.csv"):
-        read_zipped_csv(spark, archive, "extrato.csv").collect()
-
-
 def test_export_round_trip_keeps_order_spaces_and_nulls(spark, scratch):
     df = spark.createDataFrame(
         [(" a,b ", 1, 0.0001), ('q"x', 2, None), (None, 3, 48.8)], "nome string, n bigint, x double"
