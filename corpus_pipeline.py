@@ -16,9 +16,10 @@ from recenseo.llm.exact_duplicates import exact_duplicates
 from recenseo.llm.near_duplicates import near_duplicates
 from recenseo.llm.quality import fit_quality, score_quality
 from recenseo.llm.queries import GOOD_FROM, VOCABULARY
-from recenseo.llm.tables import read_table, rows_by_key, stored, text_key
+from recenseo.llm.tables import read_table, rows_by_key, text_key
 from recenseo.llm.training import labelled_sample
 from recenseo.llm.vocabulary import vocabulary_content
+from recenseo.sources.workspace import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recenseo.llm.tables import rows_by_key, stored, text_key, text_or_empty
+from recenseo.llm.tables import rows_by_key, text_key, text_or_empty
+from recenseo.sources.workspace import stored
 
 WINDOW, GRAM = 10, 5
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -1,33 +1,16 @@
-"""Reading input tables and keeping intermediate ones in the cluster's shared folder."""
+"""Reading input tables and matching rows by id and text."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recenseo.sources.workspace import output_path
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, through Spark's own reader so any storage works."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to a new folder under the shared checkpoint folder, and read back.
-
-    Cuts the lineage: a lost executor costs a re-read of the files, never the
-    work before them, and values that depend on how rows were dealt to tasks
-    (row numbers, block numbers) stay fixed for every later reader.
-    """
-    spark = df.sparkSession
-    path = output_path(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str) -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
