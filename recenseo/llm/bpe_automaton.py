@@ -163,9 +163,9 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = automaton_of(shared.value)
         for batch in texts:
-            found = [automaton.encode(text.as_py()) for text in batch]
+            found = [np.array(automaton.encode(text.as_py()), np.int32) for text in batch]
             ends = np.cumsum([0, *map(len, found)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     return docs.withColumn(ids_col, F.arrow_udf(ids, T.ArrayType(T.IntegerType()))(text_or_empty(text_col)))
 
@@ -177,7 +177,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids", text
     def texts(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = automaton_of(shared.value)
         for batch in ids:
-            flat, ends = batch.values.to_pylist(), batch.offsets.to_pylist()
-            yield pa.array([automaton.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+            flat, ends = batch.values.to_numpy(), batch.offsets.to_pylist()
+            yield pa.array([automaton.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return encoded.withColumn(text_col, F.arrow_udf(texts, T.StringType())(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))

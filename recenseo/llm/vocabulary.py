@@ -12,10 +12,21 @@ from functools import lru_cache
 import regex
 from tokenizers import pre_tokenizers
 
-#: Words: contractions, runs of letters, of digits or of other characters, each with one leading blank, and white space.
-_WORDS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: The same for texts of ASCII characters only, where plain classes are faster.
-_ASCII_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+def _words(letter: str, digit: str, blank: str) -> str:
+    """Contractions, runs of letters, of digits or of other characters, each with one leading blank, and white space."""
+    return rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{digit}]+| ?[^{blank}{letter}{digit}]+|[{blank}]+(?![^{blank}])|[{blank}]+"
+
+
+def _listed(kind: str) -> str:
+    """The characters of a Unicode class up to Armenian capitals, as ranges that the faster ``re`` understands."""
+    runs = regex.findall(rf"[{kind}]+", "".join(map(chr, range(0x558))))
+    return "".join(re.escape(run) if len(run) < 3 else f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+
+_WORDS = regex.compile(_words(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+#: The same for texts of ASCII characters, and for texts without later scripts.
+_ASCII_WORDS = re.compile(_words("A-Za-z", "0-9", r"\t-\r "))
+_LATIN_WORDS = re.compile(_words(*map(_listed, (r"\p{L}", r"\p{N}", r"\p{White_Space}"))))
 #: Latin, Greek, Cyrillic and Armenian capitals have had their letters for long; new ones come after them.
 _PAST_LATIN = re.compile("[^\x00-\u0557]")
 
@@ -36,7 +47,9 @@ def split_words(text: str) -> list[str]:
     """
     if text.isascii():
         return _ASCII_WORDS.findall(text)
-    if _PAST_LATIN.search(text) and _new_letters().search(text):
+    if not _PAST_LATIN.search(text):
+        return _LATIN_WORDS.findall(text)
+    if _new_letters().search(text):
         split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return [text[a:b] for _, (a, b) in split]
     return _WORDS.findall(text)
@@ -90,7 +103,7 @@ def vocabulary_content(name: str, folder: str | None = None) -> str:
 class WordCache(dict):
     """Results by word, worked out on first use; emptied when ``limit`` words are held, so memory stays bounded."""
 
-    def __init__(self, work, limit: int = 300_000):
+    def __init__(self, work, limit: int = 500_000):
         super().__init__()
         self.work, self.limit = work, limit
 
