@@ -89,9 +89,26 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parities(hashes: np.ndarray) -> bytes:
+    """For each of at least 2 n bins, one bit: whether an odd number of the n ``hashes`` fall in it.
+
+    Sets that differ in d elements differ in at most d of these bits.
+    """
+    bins = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount(hashes & np.uint32(bins - 1), minlength=bins) & 1).tobytes()
+
+
+def differing_bits(left: bytes, right: bytes) -> int:
+    """In how many bins two sets' ``parities`` differ, after folding the longer to the length of the other."""
+    x, y = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents, bands, sets = [], [], []
+        contents, bands, sets, odd = [], [], [], []
         for texts in in_chunks(batch.column("text").to_pylist()):
             found, bounds = shingles(texts, SHINGLE_WORDS)
             sizes = np.diff(bounds)
@@ -104,12 +121,21 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents.append(int(content[i]) if size else None)
                 bands.append(next(keys) if size else None)
                 sets.append(high[bounds[i] : bounds[i + 1]].tobytes())
+                odd.append(parities(high[bounds[i] : bounds[i + 1]]) if size else None)
+        sketch = [pa.array(contents, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array([len(s) // 4 for s in sets], pa.int32()), pa.array(odd, pa.binary())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("text_key"), pa.array(contents, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-            ["id", "text_key", "content", "bands", "shingles"],
+            [batch.column("id"), batch.column("text_key"), *sketch, pa.array(sets, pa.binary())],
+            ["id", "text_key", "content", "bands", "size", "parities", "shingles"],
         )
 
 
+@F.pandas_udf(T.BooleanType())
+def _maybe_similar(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
+    """False only for sets, of ``both`` elements together, that differ in too many elements to be similar."""
+    most = both * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+    return pd.Series([differing_bits(a, b) for a, b in zip(left, right)], dtype="int64") <= most.reset_index(drop=True)
+
+
 @F.pandas_udf(T.BooleanType())
 def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     out = []
@@ -144,11 +170,21 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with ``columns`` of both their sets, named a_... and b_..."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("content").alias(side), *[F.col(name).alias(f"{side}_{name}") for name in columns]), side)
+    return pairs
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets are similar enough."""
-    left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("content").alias("b"), F.col("shingles").alias("b_set"))
-    return pairs.join(left, "a").join(right, "b").where(_similar("a_set", "b_set")).select("a", "b")
+    """Pairs whose whole shingle sets are similar enough.
+
+    The short parities rule out most others first, so few whole sets move.
+    """
+    sketched = _with_both(pairs, sets.hint("merge"), "size", "parities")
+    likely = stored(sketched.where(_maybe_similar("a_parities", "b_parities", F.col("a_size") + F.col("b_size"))).select("a", "b"), "likely")
+    return _with_both(likely, sets, "shingles").where(_similar("a_shingles", "b_shingles")).select("a", "b")
 
 
 def _across_classes(crowded: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
@@ -185,14 +221,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     narrow = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     sketched = stored(
-        narrow.mapInArrow(_sketches, f"id {kind}, text_key long, content long, bands array<long>, shingles binary").withColumn("row", F.monotonically_increasing_id()), "sketches"
+        narrow.mapInArrow(_sketches, f"id {kind}, text_key long, content long, bands array<long>, size int, parities binary, shingles binary").withColumn("row", F.monotonically_increasing_id()), "sketches"
     )
     # texts with the same shingles are one node from here on
     bands = sketched.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands")).select("content", F.explode_outer("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first <> last").drop("last")
     crowded = stored(bands.join(leaders, "band"), "crowded")
     members = crowded.groupBy("content").agg(F.min("first").alias("first"))
-    sets = stored(sketched.select("content", "shingles").join(members.select("content").hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
+    sets = stored(sketched.select("content", "size", "parities", "shingles").join(members.select("content").hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
     links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
     classes, seed = connected_components(links), 0
     while True:

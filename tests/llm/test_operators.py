@@ -14,7 +14,7 @@ from recenseo.llm.bpe_automaton import decode, encode
 from recenseo.llm.chat_format import CONTROLS, escape, format_chats, read_chats, unescape
 from recenseo.llm.decontamination import decontaminate
 from recenseo.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode
-from recenseo.llm.near_duplicates import dart_minhash, near_duplicates
+from recenseo.llm.near_duplicates import dart_minhash, differing_bits, near_duplicates, parities
 from recenseo.llm.quality import fit_quality, score_quality
 from recenseo.llm.sharding import first_map, rebalance, shard_by_bytes
 from recenseo.llm.shingles import shingles
@@ -91,6 +91,17 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates(empty).collect() == []
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 33, 400, 5000):
+        for changed in {0, 1, size // 9, size // 2}:
+            kept, gone, new = np.split(rng.choice(1 << 32, size + changed, replace=False).astype(np.uint32), [size - changed, size])
+            found = differing_bits(parities(np.append(kept, gone)), parities(np.append(kept, new)))
+            assert found <= 2 * changed
+            longer = np.concatenate([kept, gone, new])
+            assert differing_bits(parities(np.append(kept, gone)), parities(longer)) <= changed
+
+
 def test_near_duplicate_classes_match_all_pairs(spark):
     rows = []
     for i in range(400):
