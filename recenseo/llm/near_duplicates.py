@@ -26,6 +26,9 @@ from recenseo.sources.workspace import stored
 ROWS, BANDS = 5, 20
 SIMILARITY, SHINGLE_WORDS = 0.8, 5
 
+#: Parts that the rows of one class are dealt over, so that a very large class is not one task's work.
+PARTS = 64
+
 #: Darts in a unit cell by 16 bits of its hash: Poisson with mean 1.
 _CHANCES = np.cumsum([exp(-1) / factorial(darts) for darts in range(9)])
 _COUNTS = np.searchsorted(_CHANCES, (np.arange(1 << 16) + 0.5) / (1 << 16))
@@ -239,8 +242,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         classes = connected_components(links)
     nodes = sketched.join(classes, F.col("content") == F.col("node"), "left").select("id", "text_key", "row", F.coalesce("component", "content").alias("content"))
     # a row without words has no node and stands alone under its row number
-    nodes = nodes.select("id", "text_key", "row", F.coalesce("content", "row").alias("group"), F.col("content").isNull().alias("wordless"))
-    groups = nodes.groupBy("group", "wordless").agg(F.count("*").alias("class_size"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
-    return nodes.join(groups, ["group", "wordless"]).select(
+    group = ["group", "wordless"]
+    nodes = nodes.select("id", "text_key", "row", F.coalesce("content", "row").alias("group"), F.col("content").isNull().alias("wordless"), (F.col("row") % PARTS).alias("part"))
+    parts = nodes.groupBy(*group, "part").agg(F.count("*").alias("rows"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    groups = parts.groupBy(*group).agg(F.sum("rows").alias("class_size"), F.min("first").alias("first"), F.collect_list("part").alias("parts"))
+    return nodes.join(groups.withColumn("part", F.explode("parts")), [*group, "part"]).select(
         F.col("id").alias(id_col), "text_key", F.col("first.id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
     )
