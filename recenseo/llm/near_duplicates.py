@@ -159,9 +159,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: neighbours hang on a node's
     smallest neighbour, then on that one's. Each step is a grouped minimum,
     combined before the shuffle, and a join, so a node with very many links
-    is no group of its own. Steps are stored in the shared folder.
+    is no group of its own. Steps are stored in the shared folder; each reads
+    ``links`` anew, so pass a stored table. Repeated links do no harm.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    both = links.select("a", "b").union(links.select("b", "a"))
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")), "labels")
     while True:
         reached = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("reached"))
@@ -184,25 +185,34 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose whole shingle sets are similar enough.
 
     The short parities rule out most others first, so few whole sets move.
+    Further columns of ``pairs`` stay.
     """
     sketched = _with_both(pairs, sets.hint("merge"), "size", "parities")
-    likely = stored(sketched.where(_maybe_similar("a_parities", "b_parities", F.col("a_size") + F.col("b_size"))).select("a", "b"), "likely")
-    return _with_both(likely, sets, "shingles").where(_similar("a_shingles", "b_shingles")).select("a", "b")
+    likely = stored(sketched.where(_maybe_similar("a_parities", "b_parities", F.col("a_size") + F.col("b_size"))).select(pairs.columns), "likely")
+    return _with_both(likely, sets, "shingles").where(_similar("a_shingles", "b_shingles")).select(pairs.columns)
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after joining those that ``links`` (a, b) connect; the smallest node still names each."""
+    wider = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    return stored(classes.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component")), "classes")
 
 
 def _across_classes(crowded: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
-    """Pairs of members of a bucket with a member of another class there.
+    """Pairs (a, b) of members of a bucket with a member of another class there, and their classes.
 
     Eight members lead each bucket with several classes, the ends of four
     orders that ``seed`` picks. So a bucket of n members gives at most 8 n
     pairs, and one whose members are all in one class gives none.
     """
-    members = crowded.join(classes, F.col("content") == F.col("node"), "left").select("band", "content", F.coalesce("component", "content").alias("class"))
+    members = crowded.join(classes, F.col("content") == F.col("node")).select("band", "content", F.col("component").alias("class"))
     orders = [F.struct(F.xxhash64("class", F.lit(n)), F.xxhash64("content", F.lit(n)), "class", "content") for n in range(4 * seed, 4 * seed + 4)]
     ends = F.array(*[end(order) for order in orders for end in (F.min, F.max)])
     leaders = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), ends.alias("leaders")).where("least <> most")
     pairs = members.join(leaders, "band").select("content", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
-    return pairs.select(F.least("content", "leader.content").alias("a"), F.greatest("content", "leader.content").alias("b")).distinct()
+    member, leader = F.struct("content", "class"), F.struct("leader.content", "leader.class")
+    pairs = pairs.select(F.least(member, leader).alias("a"), F.greatest(member, leader).alias("b")).distinct()
+    return pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), F.col("a.class").alias("a_class"), F.col("b.class").alias("b_class"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,13 +243,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = crowded.groupBy("content").agg(F.min("first").alias("first"))
     sets = stored(sketched.select("content", "size", "parities", "shingles").join(members.select("content").hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
     links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
-    classes, seed = connected_components(links), 0
+    classes, seed = _joined(members.select(F.col("content").alias("node"), F.col("content").alias("component")), links), 0
     while True:
         found = stored(_verified(_across_classes(crowded, classes, seed), sets), "verified")
         if found.isEmpty():
             break
-        links, seed = links.union(found), seed + 1
-        classes = connected_components(links)
+        classes, seed = _joined(classes, found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))), seed + 1
     nodes = sketched.join(classes, F.col("content") == F.col("node"), "left").select("id", "text_key", "row", F.coalesce("component", "content").alias("content"))
     # a row without words has no node and stands alone under its row number
     group = ["group", "wordless"]
