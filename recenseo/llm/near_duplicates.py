@@ -189,7 +189,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
     sketched = _with_both(pairs, sets.hint("merge"), "size", "parities")
     likely = stored(sketched.where(_maybe_similar("a_parities", "b_parities", F.col("a_size") + F.col("b_size"))).select(pairs.columns), "likely")
-    return _with_both(likely, sets, "shingles").where(_similar("a_shingles", "b_shingles")).select(pairs.columns)
+    whole = sets.join(likely.select(F.explode(F.array("a", "b")).alias("content")).distinct(), "content", "left_semi")
+    return _with_both(likely, whole, "shingles").where(_similar("a_shingles", "b_shingles")).select(pairs.columns)
 
 
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -198,18 +199,26 @@ def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(classes.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component")), "classes")
 
 
-def _across_classes(crowded: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
-    """Pairs (a, b) of members of a bucket with a member of another class there, and their classes.
+def _mixed(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """(band, content, class) of the members of buckets that hold several classes.
 
-    Eight members lead each bucket with several classes, the ends of four
-    orders that ``seed`` picks. So a bucket of n members gives at most 8 n
-    pairs, and one whose members are all in one class gives none.
+    Classes only ever join, so the other buckets need no further look.
     """
     members = crowded.join(classes, F.col("content") == F.col("node")).select("band", "content", F.col("component").alias("class"))
+    several = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    return members.join(several.select("band"), "band")
+
+
+def _across_classes(mixed: DataFrame, seed: int) -> DataFrame:
+    """Pairs (a, b) of members of a bucket with a member of another class there, and their classes.
+
+    Eight members lead each bucket, the ends of four orders that ``seed``
+    picks. So a bucket of n members gives at most 8 n pairs.
+    """
     orders = [F.struct(F.xxhash64("class", F.lit(n)), F.xxhash64("content", F.lit(n)), "class", "content") for n in range(4 * seed, 4 * seed + 4)]
     ends = F.array(*[end(order) for order in orders for end in (F.min, F.max)])
-    leaders = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), ends.alias("leaders")).where("least <> most")
-    pairs = members.join(leaders, "band").select("content", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
+    leaders = mixed.groupBy("band").agg(ends.alias("leaders"))
+    pairs = mixed.join(leaders, "band").select("content", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
     member, leader = F.struct("content", "class"), F.struct("leader.content", "leader.class")
     pairs = pairs.select(F.least(member, leader).alias("a"), F.greatest(member, leader).alias("b")).distinct()
     return pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), F.col("a.class").alias("a_class"), F.col("b.class").alias("b_class"))
@@ -245,7 +254,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
     classes, seed = _joined(members.select(F.col("content").alias("node"), F.col("content").alias("component")), links), 0
     while True:
-        found = stored(_verified(_across_classes(crowded, classes, seed), sets), "verified")
+        crowded = stored(_mixed(crowded.select("band", "content"), classes), "mixed")
+        found = stored(_verified(_across_classes(crowded, seed), sets), "verified")
         if found.isEmpty():
             break
         classes, seed = _joined(classes, found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))), seed + 1
