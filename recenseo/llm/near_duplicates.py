@@ -15,7 +15,7 @@ from math import exp, factorial, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,12 @@ SIMILARITY, SHINGLE_WORDS = 0.8, 5
 #: Parts that the rows of one class are dealt over, so that a very large class is not one task's work.
 PARTS = 64
 
+#: Rounds that compare with a few leaders of each bucket before the rest is compared in full.
+ROUNDS = 2
+
+#: Members on each side of the part of a common shingle's pairs that is compared at once.
+SIDE = 1000
+
 #: Darts in a unit cell by 16 bits of its hash: Poisson with mean 1.
 _CHANCES = np.cumsum([exp(-1) / factorial(darts) for darts in range(9)])
 _COUNTS = np.searchsorted(_CHANCES, (np.arange(1 << 16) + 0.5) / (1 << 16))
@@ -199,6 +205,10 @@ def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(classes.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component")), "classes")
 
 
+def _between_classes(links: DataFrame) -> DataFrame:
+    return links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))
+
+
 def _mixed(crowded: DataFrame, classes: DataFrame) -> DataFrame:
     """(band, content, class) of the members of buckets that hold several classes.
 
@@ -209,6 +219,12 @@ def _mixed(crowded: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(several.select("band"), "band")
 
 
+def _distinct_pairs(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+    """(a, b, a_class, b_class) for each two (content, class) that stand in a row, once."""
+    pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), F.col("a.class").alias("a_class"), F.col("b.class").alias("b_class"))
+
+
 def _across_classes(mixed: DataFrame, seed: int) -> DataFrame:
     """Pairs (a, b) of members of a bucket with a member of another class there, and their classes.
 
@@ -219,9 +235,56 @@ def _across_classes(mixed: DataFrame, seed: int) -> DataFrame:
     ends = F.array(*[end(order) for order in orders for end in (F.min, F.max)])
     leaders = mixed.groupBy("band").agg(ends.alias("leaders"))
     pairs = mixed.join(leaders, "band").select("content", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
-    member, leader = F.struct("content", "class"), F.struct("leader.content", "leader.class")
-    pairs = pairs.select(F.least(member, leader).alias("a"), F.greatest(member, leader).alias("b")).distinct()
-    return pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), F.col("a.class").alias("a_class"), F.col("b.class").alias("b_class"))
+    return _distinct_pairs(pairs, F.struct("content", "class"), F.struct("leader.content", "leader.class"))
+
+
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set, in batches of about 2 ** 18 rows."""
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) >> 18)) + 1):
+            if len(rows):
+                columns = batch.select(["content", "class", "size"]).take(pa.array(np.repeat(rows, sizes[rows]))).columns
+                found = b"".join(batch.column("shingles").slice(rows[0], len(rows)).to_pylist())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.frombuffer(found, np.int32))], ["content", "class", "size", "shingle"])
+
+
+def _prefixes(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """(content, class, size, shingle, onward) for the first shingles of the members' sets, in an order common to all.
+
+    Shingles that a single class holds come first, then the rarest. Two similar
+    sets share so many that one of them is among the first fifth of both.
+    Shingles of a single class take up places there but can't link classes, so
+    they are left out. ``onward`` counts the others from this one to the end.
+    """
+    members = stored(sets.select("content", "size", "shingles").join(mixed.select("content", "class").distinct(), "content"), "members")
+    held = members.mapInArrow(_exploded, "content long, class long, size int, shingle int")
+    times = held.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("times")).where("least <> most")
+    order = F.sort_array(F.collect_list(F.struct("times", "shingle")))
+    ordered = held.join(times.select("shingle", "times"), "shingle").groupBy("content", "class", "size").agg(order.alias("order"))
+    needed = F.ceil(F.col("size") * SIMILARITY - 1e-6).cast("int")
+    first = ordered.where(F.size("order") >= needed).select("content", "class", "size", F.size("order").alias("shared"), F.posexplode(F.slice("order", 1, F.size("order") - needed + 1)).alias("place", "entry"))
+    return first.select("content", "class", "size", F.col("entry.shingle").alias("shingle"), (F.col("shared") - F.col("place")).alias("onward"))
+
+
+def _all_across_classes(prefixes: DataFrame) -> DataFrame:
+    """All pairs (a, b) of members of different classes that may be similar, and their classes.
+
+    Members are paired by each shingle of their ``prefixes``; the first that two
+    similar sets share leaves enough after it in both. A shingle's largest class
+    stands on one side only, so pairs within it are never gone through, and a
+    common shingle's pairs are cut into squares for many tasks.
+    """
+    by_class = prefixes.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+    groups = by_class.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("top")).where("n > top.n")
+    rows, columns = F.ceil((F.col("n") - F.col("top.n")) / SIDE), F.ceil(F.col("n") / SIDE)
+    placed = prefixes.join(groups.select("shingle", F.col("top.class").alias("top"), rows.alias("rows"), columns.alias("columns")), "shingle")
+    member, place = F.struct("content", "class", "size", "onward"), F.xxhash64("content")
+    x = placed.where("class <> top").select("shingle", F.pmod(place, "rows").alias("row"), F.explode(F.expr("sequence(0, columns - 1)")).alias("column"), member.alias("x"))
+    y = placed.select("shingle", F.explode(F.expr("sequence(0, rows - 1)")).alias("row"), F.pmod(place, "columns").alias("column"), member.alias("y"), "top")
+    enough = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    pairs = x.join(y, ["shingle", "row", "column"]).where("x.class <> y.class and (y.class = top or x.content < y.content)").where(F.least("x.onward", "y.onward") >= enough)
+    return _distinct_pairs(pairs, F.struct("x.content", "x.class"), F.struct("y.content", "y.class"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,9 +299,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     come last). Other columns of ``docs`` are not read.
 
     Each text is compared, exactly and on whole shingle sets, with one text
-    that leads one of its band buckets. Further rounds compare across the
-    classes that still meet in a bucket, with other leaders each time, until a
-    round joins nothing.
+    that leads one of its band buckets. Two rounds with other leaders compare
+    across the classes that still meet in a bucket. They only save work: all
+    that is still apart in a bucket then is compared in full, so any two similar
+    texts that share a bucket end up in one class.
     """
     narrow = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -252,13 +316,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = crowded.groupBy("content").agg(F.min("first").alias("first"))
     sets = stored(sketched.select("content", "size", "parities", "shingles").join(members.select("content").hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
     links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
-    classes, seed = _joined(members.select(F.col("content").alias("node"), F.col("content").alias("component")), links), 0
-    while True:
+    classes = _joined(members.select(F.col("content").alias("node"), F.col("content").alias("component")), links)
+    for seed in range(ROUNDS):
         crowded = stored(_mixed(crowded.select("band", "content"), classes), "mixed")
-        found = stored(_verified(_across_classes(crowded, seed), sets), "verified")
-        if found.isEmpty():
-            break
-        classes, seed = _joined(classes, found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))), seed + 1
+        classes = _joined(classes, _between_classes(stored(_verified(_across_classes(crowded, seed), sets), "verified")))
+    prefixes = stored(_prefixes(_mixed(crowded.select("band", "content"), classes), sets), "prefixes")
+    classes = _joined(classes, _between_classes(stored(_verified(_all_across_classes(prefixes), sets), "verified")))
     nodes = sketched.join(classes, F.col("content") == F.col("node"), "left").select("id", "text_key", "row", F.coalesce("component", "content").alias("content"))
     # a row without words has no node and stands alone under its row number
     group = ["group", "wordless"]

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from recenseo.llm import near_duplicates as near_duplicates_module
 from recenseo.llm import queries
 from recenseo.llm.bpe_automaton import decode, encode
 from recenseo.llm.chat_format import CONTROLS, escape, format_chats, read_chats, unescape
@@ -121,6 +122,20 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
 
 
+def test_few_links_among_many_variants_of_a_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "SIDE", 100)  # so that the template's shingles are split
+    rows, links = [], []
+    for first in range(0, 1200, 400):
+        template = prose(first + 50, 120)
+        # only the two shortest variants have 80 % in common, and no words but the template's
+        rows += [(first + i, f"{template} {' '.join(f'own{first + i}x{n}' for n in range(13 if i in (150, 250) else 19))}") for i in range(400)]
+        sets = [set(shingles([t])[0].tolist()) for _, t in rows[first:]]
+        links += [(first + j, first + i) for i in range(400) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert links == [(150, 250), (550, 650), (950, 1050)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i for i in range(1200)} | {b: a for a, b in links}
+
+
 def test_tokens_match_the_library(docs, empty, vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_str(vocabulary)
