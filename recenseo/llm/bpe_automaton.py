@@ -1,15 +1,14 @@
-"""BPE encoding and decoding with a tokenization automaton.
-
-The automaton reads tokens and accepts exactly the token sequences that BPE
-produces. It starts as one state that reads every byte. Each merge (u, v) then
-applies one gadget: the state reached by u is split off and loses its arc for
-v, and wherever u and v could follow, an arc for the merged token appears. So
-a state is what a token has become after all merges, and the arcs it has lost
-are those of merges along its right edge.
-
-Written out, the table would have a row and a column for each token, some 2.5
-billion cells. The gadgets are therefore kept per token (two parts and a
-rank), and a cell of the table is filled in when an encoder first needs it.
+"""BPE encoding and decoding by a search for tokens that may stand side by side.
+
+A token sequence is what BPE produces exactly if each two neighbours in it are
+what BPE makes of their joined bytes. So a word is encoded by a longest-match
+search with backtracking, and a test of two tokens, which goes back through the
+merges that made them, says whether one may follow the other.
+
+This is an automaton with a state for each token, but its transitions are not
+compiled beforehand: the table would have a row and a column for each token,
+some 2.5 billion cells, and texts need few of them. Results of the test are
+kept in a bounded table instead.
 """
 
 from collections.abc import Iterator
@@ -27,7 +26,7 @@ from recenseo.llm.vocabulary import WordCache, parse_vocabulary, split_words
 
 
 class TokenAutomaton:
-    """Transitions between tokens, with an encoder and a decoder over them."""
+    """Which tokens may follow each other, with an encoder and a decoder."""
 
     def __init__(self, content: str, table_limit: int = 1_000_000):
         vocabulary = parse_vocabulary(content)
@@ -65,11 +64,11 @@ class TokenAutomaton:
         if found is None:
             if len(self.table) >= self.table_limit:
                 self.table.clear()
-            found = self.table[cell] = self._apply_gadgets(state, token)
+            found = self.table[cell] = self._may_follow(state, token)
         return found
 
-    def _apply_gadgets(self, state: int, token: int) -> bool:
-        """Goes back through the gadgets that made the two tokens, latest first.
+    def _may_follow(self, state: int, token: int) -> bool:
+        """Goes back through the merges that made the two tokens, latest first.
 
         Whatever stands side by side at the border after the merges up to a
         rank must not be what a merge takes before either side is made whole.
@@ -105,10 +104,10 @@ class TokenAutomaton:
         return found
 
     def encode_word(self, word: bytes) -> tuple[int, ...]:
-        """The one path of the automaton that spells ``word``.
+        """The one sequence of tokens that BPE makes of ``word``.
 
-        Follows the longest arc, takes a shorter one where the state has lost
-        it, and steps back from an offset that turns out to lead nowhere. Each
+        Takes the longest token, a shorter one where that may not follow the
+        token before, and steps back from an offset that turns out to lead nowhere. Each
         offset is given up once at most, so time is linear in the length.
         """
         path: list[int] = []
