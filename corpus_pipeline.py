@@ -24,7 +24,7 @@ from recenseo.sources.workspace import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    model = fit_quality(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", parts=5, part=0))
+    model = fit_quality(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", parts=5, part=0), docs)
     return rows_by_key(docs, score_quality(docs, model).where(F.col("score") < GOOD_FROM), how="left_anti")
 
 

@@ -2,7 +2,7 @@
 
 Every token has a fixed sparse random index vector. A token's word vector is
 that vector plus the direction of the sum of its neighbours' index vectors over
-a training sample. A document is the mean of its tokens' vectors, and a network
+all documents, labelled or not. A document is the mean of its tokens' vectors, and a network
 of two layers in numpy turns it into a probability, calibrated by a temperature.
 """
 
@@ -23,6 +23,8 @@ from recenseo.sources.workspace import stored
 BUCKETS, DIMENSIONS, WINDOW, HIDDEN = 1 << 14, 64, 2, 32
 #: Stands before a token that repeats the one before.
 REPEATED = 0
+#: Pieces that a task's context sums are cut into, so that many tasks add up all tasks' sums.
+PIECES = 1024
 
 
 def index_vectors() -> np.ndarray:
@@ -112,24 +114,48 @@ def _train(rows: np.ndarray, labels: np.ndarray, epochs: int = 60) -> list[np.nd
     return weights
 
 
-def fit_quality(sample: DataFrame) -> QualityModel:
-    """Fits vectors, network and temperature on a bounded sample (see ``training.labelled_sample``).
+def corpus_contexts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """``context_sums`` over all texts of ``docs``.
 
-    Texts stay in the tasks. The driver gets one matrix of fixed size from each
-    of eight tasks, and one pooled vector for each sampled document.
+    Each task adds up its own texts, then each piece of the matrix is added up
+    over all tasks. The driver gets one matrix. Sums are whole numbers, so
+    their order doesn't matter.
     """
-    sample = stored(sample, "quality-sample")
     index = index_vectors()
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(index)
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(index.shape)
         for batch in batches:
             for texts in in_chunks(batch.column("text").to_pylist()):
                 total += context_sums(texts, index)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+        pieces = total.reshape(PIECES, -1)
+        some = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([pieces[i].tobytes() for i in some], pa.binary())], ["piece", "sums"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, part in zip(batch.column("piece").to_pylist(), batch.column("sums")):
+                totals[piece] = totals.get(piece, 0) + np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["piece", "sums"])
+
+    schema = "piece int, sums binary"
+    parts = docs.select(text_or_empty(text_col).alias("text")).mapInArrow(sums, schema).repartition(64, "piece").mapInArrow(added, schema)
+    context = np.zeros((PIECES, index.size // PIECES))
+    for row in parts.collect():
+        context[row.piece] += np.frombuffer(bytes(row.sums))
+    return context.reshape(index.shape).astype(np.float32)
 
-    parts = sample.where("not check").select("text").coalesce(8).mapInArrow(contexts, "sums binary").toLocalIterator()
-    context = sum((np.frombuffer(bytes(r.sums), np.float32).reshape(index.shape) for r in parts), np.zeros_like(index))
+
+def fit_quality(sample: DataFrame, docs: DataFrame | None = None) -> QualityModel:
+    """Fits network and temperature on a bounded sample (see ``training.labelled_sample``), word vectors on all ``docs``.
+
+    Without ``docs``, word vectors come from the sample's texts. Texts stay in
+    the tasks. The driver gets one matrix of fixed size, and one pooled vector
+    for each sampled document.
+    """
+    sample = stored(sample, "quality-sample")
+    index, context = index_vectors(), corpus_contexts(sample if docs is None else docs)
     vectors = index / np.sqrt(8, dtype=np.float32) + context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

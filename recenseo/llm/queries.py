@@ -90,5 +90,5 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels that aren't held out."""
     docs = read_table(spark, folder, "documents")
-    model = fit_quality(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", parts=5, part=0))
+    model = fit_quality(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", parts=5, part=0), docs)
     return score_quality(docs, model).select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ from recenseo.llm.chat_format import CONTROLS, escape, format_chats, read_chats,
 from recenseo.llm.decontamination import decontaminate
 from recenseo.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode
 from recenseo.llm.near_duplicates import dart_minhash, differing_bits, near_duplicates, parities
-from recenseo.llm.quality import fit_quality, score_quality
+from recenseo.llm.quality import context_sums, fit_quality, index_vectors, score_quality
 from recenseo.llm.sharding import first_map, rebalance, shard_by_bytes
 from recenseo.llm.shingles import shingles
 from recenseo.llm.token_counts import count_tokens
@@ -234,6 +234,16 @@ def test_models_score_empty_tables_and_texts(spark, docs, empty):
         assert all(0 <= r.score <= 1 for r in score(docs, model).collect())
 
 
+def test_word_vectors_learn_from_unlabelled_texts(spark):
+    sample = spark.createDataFrame([("good words", 1, False), ("bad words", 0, False)], "text string, label int, check boolean")
+    texts = [prose(i, 50) for i in range(20)]
+    model = fit_quality(sample, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+    index = index_vectors()
+    context = context_sums(texts, index)
+    expected = index / np.sqrt(8) + context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
+    assert np.allclose(model.vectors, expected, atol=1e-5)
+
+
 @pytest.mark.parametrize("query, label", [(queries.toxic_documents, "toxic"), (queries.document_quality, "quality")])
 def test_held_out_accuracy(spark, data_dir, query, label):
     folder = f"{data_dir}/sf0.1"
