@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recenseo.llm.shingles import in_chunks, mix, shingles
+from recenseo.llm.shingles import counted, in_chunks, mix, shingles
 from recenseo.llm.tables import text_key, text_or_empty
 from recenseo.sources.workspace import stored
 
@@ -44,12 +44,6 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return (x >> np.uint64(11)).astype(np.float64) * 2.0**-53
 
 
-def _counted(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For [2, 0, 3]: which entry, [0, 0, 2, 2, 2], and which time, [0, 1, 0, 1, 2]."""
-    which = np.repeat(np.arange(len(times)), times)
-    return which, np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
-
-
 def dart_minhash(elements: np.ndarray, bounds: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Signatures of weighted sets, a row of ``size`` 64-bit values for each.
 
@@ -64,16 +58,16 @@ def dart_minhash(elements: np.ndarray, bounds: np.ndarray, size: int, weights: n
     sets = len(bounds) - 1
     set_of = np.repeat(np.arange(sets), np.diff(bounds))
     units = np.ceil(weights).astype(np.int64)
-    element, unit = _counted(units)
+    element, unit = counted(units)
     cells = mix(elements[element] ^ mix(unit.astype(np.uint64) + np.uint64(1)))
     signature, filled = np.zeros(sets * size, np.uint64), np.zeros(sets * size, bool)
     depth = np.ceil(size * (log(size) + 2) / np.bincount(set_of, weights, sets)).astype(np.int64)
     begin, short = np.zeros(sets, np.int64), np.ones(sets, bool)
     while short.any():
-        cell, level = _counted(np.where(short, depth, 0)[set_of[element]])
+        cell, level = counted(np.where(short, depth, 0)[set_of[element]])
         level += begin[set_of[element[cell]]]
         keys = mix(cells[cell] + (level.astype(np.uint64) + np.uint64(1)) * np.uint64(0x2545F4914F6CDD1D))
-        key, nth = _counted(_COUNTS[(keys >> np.uint64(48)).astype(np.int64)])
+        key, nth = counted(_COUNTS[(keys >> np.uint64(48)).astype(np.int64)])
         darts = mix(keys[key] + (nth.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1342543DE82EF95))
         cell, rank = cell[key], level[key] + _unit(darts * np.uint64(0x14057B7EF767814F))
         hit = unit[cell] + _unit(mix(darts)) <= weights[element[cell]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from recenseo.llm.bpe_automaton import decode, encode
 from recenseo.llm.chat_format import format_chats, read_chats
 from recenseo.llm.decontamination import decontaminate
 from recenseo.llm.exact_duplicates import exact_duplicates
+from recenseo.llm.language_model import fit_language_model, score_texts
 from recenseo.llm.near_duplicates import near_duplicates
 from recenseo.llm.quality import fit_quality, score_quality
 from recenseo.llm.sharding import shard_by_bytes
@@ -17,6 +20,7 @@ from recenseo.llm.token_counts import count_tokens
 from recenseo.llm.toxicity import fit_toxicity, score_toxicity
 from recenseo.llm.training import held_out, labelled_sample
 from recenseo.llm.url_rules import UrlRule, judge_urls
+from recenseo.llm.vector_codes import compress_vectors
 from recenseo.llm.vocabulary import vocabulary_content
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -92,3 +96,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit_quality(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", parts=5, part=0), docs)
     return score_quality(docs, model).select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, by a model trained on those that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(~held_out("doc_id", 5, 1)))
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", held_out("doc_id", 5, 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, and a digest of the codebooks that it refers to."""
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -24,6 +24,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def counted(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For [2, 0, 3]: which entry, [0, 0, 2, 2, 2], and which time, [0, 1, 0, 1, 2]."""
+    which = np.repeat(np.arange(len(times)), times)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
+
+
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 _powers: dict[int, np.ndarray] = {}
 
@@ -40,8 +46,8 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table[:length]
 
 
-def _hashed(parts: list[bytes], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of bytes of one kind (0: no part of any), and the number of each run's text.
+def hashed_runs(parts: list[bytes], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of bytes of one kind, as ``kinds`` has it for each byte (0: no part of any), and the number of each run's text.
 
     Hashes are differences of one prefix sum of a polynomial over the bytes.
     """
@@ -59,12 +65,12 @@ def _hashed(parts: list[bytes], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(a 64-bit hash for each word of all ``texts``, the number of its text)."""
-    return _hashed([text.lower().encode("utf-8", "replace") for text in texts], _IN_WORD.astype(np.int8))
+    return hashed_runs([text.lower().encode("utf-8", "replace") for text in texts], _IN_WORD.astype(np.int8))
 
 
 def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Like ``word_hashes``, but case counts, and runs of punctuation are tokens too."""
-    return _hashed([text.encode("utf-8", "replace") for text in texts], _TOKEN_KIND)
+    return hashed_runs([text.encode("utf-8", "replace") for text in texts], _TOKEN_KIND)
 
 
 def _runs(hashes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
