@@ -172,6 +172,18 @@ def _counted_tokens(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_or_empty(text_col).alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The words from a count on that at most ``SHARED_WORDS`` reach."""
+    level = F.floor(F.log2("n") * 8)
+    reached, least = 0, 1 << 10
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):  # some 500 levels at most
+        reached += row.words
+        if reached > SHARED_WORDS:
+            break
+        least = row.level
+    return counts.where(level >= least)
+
+
 def _trained(docs: DataFrame, model: LanguageModel, text_col: str, tasks: int) -> None:
     """One pass of gradient steps: each task goes on from ``model`` on its own texts, and their weights are averaged.
 
@@ -186,7 +198,7 @@ def _trained(docs: DataFrame, model: LanguageModel, text_col: str, tasks: int) -
         own = LanguageModel(None, start.words, start.ranks, start.times, start.total, start.distinct, start.weights.copy())
         spread, cells = np.full(FEATURE_ROWS, 1e-3, np.float32), np.zeros(sizes[2])
         for batch in batches:
-            for texts in in_chunks(batch.column("text").to_pylist(), 1 << 20):
+            for texts in in_chunks(batch.column("text").to_pylist(), 1 << 20, 1 << 12):
                 np.add.at(cells, own.learn(texts, spread), 1)
         whole = np.concatenate([(own.weights * own.seen[:, None]).ravel(), own.seen, cells]).astype(np.float32)
         yield from _as_pieces(np.array_split(whole, PIECES))
@@ -221,7 +233,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     """
     counts = stored(_counted_tokens(docs, text_col), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
+    top = _most_frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     model = LanguageModel(counts, words[order], order, top["n"].to_numpy(np.int64)[order], int(total), int(distinct))

@@ -29,11 +29,11 @@ SIMILARITY, SHINGLE_WORDS = 0.8, 5
 #: Parts that the rows of one class are dealt over, so that a very large class is not one task's work.
 PARTS = 64
 
-#: Rounds that compare with a few leaders of each bucket before the rest is compared in full.
-ROUNDS = 2
+#: Sets are similar exactly if they differ in no more elements than this share of both their sizes.
+APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 
-#: Members on each side of the part of a common shingle's pairs that is compared at once.
-SIDE = 1000
+#: Rounds that compare with a few leaders of each bucket before the rest is compared in full.
+ROUNDS = 1
 
 #: Darts in a unit cell by 16 bits of its hash: Poisson with mean 1.
 _CHANCES = np.cumsum([exp(-1) / factorial(darts) for darts in range(9)])
@@ -135,7 +135,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @F.pandas_udf(T.BooleanType())
 def _maybe_similar(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
     """False only for sets, of ``both`` elements together, that differ in too many elements to be similar."""
-    most = both * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+    most = both * APART + 1e-6
     return pd.Series([differing_bits(a, b) for a, b in zip(left, right)], dtype="int64") <= most.reset_index(drop=True)
 
 
@@ -232,53 +232,75 @@ def _across_classes(mixed: DataFrame, seed: int) -> DataFrame:
     return _distinct_pairs(pairs, F.struct("content", "class"), F.struct("leader.content", "leader.class"))
 
 
-def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each shingle of each set, in batches of about 2 ** 18 rows."""
-    for batch in batches:
-        sizes = batch.column("size").to_numpy()
-        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) >> 18)) + 1):
-            if len(rows):
-                columns = batch.select(["content", "class", "size"]).take(pa.array(np.repeat(rows, sizes[rows]))).columns
-                found = b"".join(batch.column("shingles").slice(rows[0], len(rows)).to_pylist())
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.frombuffer(found, np.int32))], ["content", "class", "size", "shingle"])
+def _with_references(mixed: DataFrame) -> DataFrame:
+    """(content, class, ref, ref_class): each member with the reference of each of its buckets, once.
 
+    The reference is the member with the smallest hash, so buckets with much
+    the same members mostly have the same one.
+    """
+    least = mixed.groupBy("band").agg(F.min(F.struct(F.xxhash64("content"), "content", "class")).alias("least"))
+    return mixed.join(least, "band").select("content", "class", F.col("least.content").alias("ref"), F.col("least.class").alias("ref_class")).distinct()
 
-def _prefixes(mixed: DataFrame, sets: DataFrame) -> DataFrame:
-    """(content, class, size, shingle, onward) for the first shingles of the members' sets, in an order common to all.
 
-    Shingles that a single class holds come first, then the rarest. Two similar
-    sets share so many that one of them is among the first fifth of both.
-    Shingles of a single class take up places there but can't link classes, so
-    they are left out. ``onward`` counts the others from this one to the end.
+def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle that only one of a text and its reference has; ``apart`` is how many there are."""
+    names = ["ref", "ref_size", "content", "class", "size"]
+    for batch in batches:
+        held: list[np.ndarray] = []
+        for i, (own, ref) in enumerate(zip(batch.column("shingles"), batch.column("ref_shingles"))):
+            held.append(np.setxor1d(np.frombuffer(own.as_py(), np.int32), np.frombuffer(ref.as_py(), np.int32)))
+            if i + 1 == batch.num_rows or sum(map(len, held)) >= 1 << 18:
+                apart = np.array([len(h) for h in held], np.int32)
+                rows = np.repeat(np.arange(i + 1 - len(held), i + 1), apart)
+                columns = batch.select(names).take(pa.array(rows)).columns
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.repeat(apart, apart)), pa.array(np.concatenate(held))], [*names, "apart", "shingle"])
+                held = []
+
+
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(ref, ref_size, content, class, size, apart, order): the differences of each text from its reference.
+
+    ``order`` has those that texts of several classes share, as (times, top,
+    shingle), the rarest first; ``top`` is the class that has it most often.
     """
-    members = stored(sets.select("content", "size", "shingles").join(mixed.select("content", "class").distinct(), "content"), "members")
-    held = members.mapInArrow(_exploded, "content long, class long, size int, shingle int")
-    times = held.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("times")).where("least <> most")
-    order = F.sort_array(F.collect_list(F.struct("times", "shingle")))
-    ordered = held.join(times.select("shingle", "times"), "shingle").groupBy("content", "class", "size").agg(order.alias("order"))
-    needed = F.ceil(F.col("size") * SIMILARITY - 1e-6).cast("int")
-    first = ordered.where(F.size("order") >= needed).select("content", "class", "size", F.size("order").alias("shared"), F.posexplode(F.slice("order", 1, F.size("order") - needed + 1)).alias("place", "entry"))
-    return first.select("content", "class", "size", F.col("entry.shingle").alias("shingle"), (F.col("shared") - F.col("place")).alias("onward"))
-
-
-def _all_across_classes(prefixes: DataFrame) -> DataFrame:
-    """All pairs (a, b) of members of different classes that may be similar, and their classes.
-
-    Members are paired by each shingle of their ``prefixes``; the first that two
-    similar sets share leaves enough after it in both. A shingle's largest class
-    stands on one side only, so pairs within it are never gone through, and a
-    common shingle's pairs are cut into squares for many tasks.
+    several = members.groupBy("ref").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    refs = sets.select(F.col("content").alias("ref"), F.col("size").alias("ref_size"), F.col("shingles").alias("ref_shingles"))
+    whole = members.join(several.select("ref"), "ref").join(sets.select("content", "size", "shingles"), "content").join(refs, "ref")
+    held = stored(whole.mapInArrow(_differing, "ref long, ref_size int, content long, class long, size int, apart int, shingle int"), "differences")
+    by_class = held.groupBy("ref", "shingle", "class").agg(F.count("*").alias("n"))
+    times = by_class.groupBy("ref", "shingle").agg(F.sum("n").alias("times"), F.max(F.struct("n", "class")).alias("top")).where("times > top.n")
+    shared = held.join(times.select("ref", "shingle", "times", F.col("top.class").alias("top")), ["ref", "shingle"])
+    return shared.groupBy("ref", "ref_size", "content", "class", "size", "apart").agg(F.sort_array(F.collect_list(F.struct("times", "top", "shingle"))).alias("order"))
+
+
+def _across_references(differences: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts of different classes around a reference that may be similar, and their classes.
+
+    What two texts x and y differ in is what their differences from the
+    reference differ in. With the surplus v = apart - ``APART`` * size, x and y
+    are similar exactly if they share (v(x) + v(y)) / 2 differences or more.
+    Where that is 0 or less, both are similar to the reference, and so in one
+    class. Else the first differences of both, the rarest first, have one in
+    common. How many are needed depends on both surpluses, so the text of the
+    smaller one stands under the level of its surplus, and the other asks each
+    level with as many as that needs. A reference's own shingles, which all
+    others lack, are the commonest differences and hardly ever come into play.
     """
-    by_class = prefixes.groupBy("shingle", "class").agg(F.count("*").alias("n"))
-    groups = by_class.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("top")).where("n > top.n")
-    rows, columns = F.ceil((F.col("n") - F.col("top.n")) / SIDE), F.ceil(F.col("n") / SIDE)
-    placed = prefixes.join(groups.select("shingle", F.col("top.class").alias("top"), rows.alias("rows"), columns.alias("columns")), "shingle")
-    member, place = F.struct("content", "class", "size", "onward"), F.xxhash64("content")
-    x = placed.where("class <> top").select("shingle", F.pmod(place, "rows").alias("row"), F.explode(F.expr("sequence(0, columns - 1)")).alias("column"), member.alias("x"))
-    y = placed.select("shingle", F.explode(F.expr("sequence(0, rows - 1)")).alias("row"), F.pmod(place, "columns").alias("column"), member.alias("y"), "top")
-    enough = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    pairs = x.join(y, ["shingle", "row", "column"]).where("x.class <> y.class and (y.class = top or x.content < y.content)").where(F.least("x.onward", "y.onward") >= enough)
-    return _distinct_pairs(pairs, F.struct("x.content", "x.class"), F.struct("y.content", "y.class"))
+    surplus, step = F.col("apart") - APART * F.col("size"), F.greatest(APART * F.col("ref_size") / 2, F.lit(1.0))
+    placed = differences.select("ref", "content", "class", "size", "apart", surplus.alias("surplus"), step.alias("step"), F.size("order").alias("shared"), F.posexplode("order").alias("nth", "entry"))
+    # differences that a single class has come first, but link nothing
+    placed = placed.withColumn("place", F.col("apart") - F.col("shared") + F.col("nth")).withColumn("level", F.floor(F.col("surplus") / F.col("step")))
+    key, slack = ["ref", "shingle", "level"], 1e-6
+    member = F.struct("content", "class")
+    held = placed.where(F.col("place") <= APART * F.col("size") + slack).select("ref", "entry.shingle", "level", member.alias("y"), F.col("surplus").alias("less"), F.col("class") == F.col("entry.top"))
+    held = held.toDF(*key, "y", "less", "y_top")
+    lowest = F.floor((F.col("surplus") - 2 * APART / SIMILARITY * F.col("size") - slack) / F.col("step"))
+    highest = F.least("level", F.floor((2 * (F.col("apart") - F.col("place")) - F.col("surplus") + slack) / F.col("step")))
+    levels = F.when(lowest <= highest, F.sequence(lowest, highest))
+    asking = placed.select("ref", "entry.shingle", F.explode(levels), member, "surplus", F.col("class") == F.col("entry.top")).toDF(*key, "x", "more", "x_top")
+    # pairs within the class that has a shingle most often are never gone through
+    pairs = asking.where("not x_top").join(held, key).unionByName(asking.where("x_top").join(held.where("not y_top"), key))
+    return _distinct_pairs(pairs.where("x.class <> y.class and more >= less"), F.col("x"), F.col("y"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -293,10 +315,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     come last). Other columns of ``docs`` are not read.
 
     Each text is compared, exactly and on whole shingle sets, with one text
-    that leads one of its band buckets. Two rounds with other leaders compare
-    across the classes that still meet in a bucket. They only save work: all
-    that is still apart in a bucket then is compared in full, so any two similar
-    texts that share a bucket end up in one class.
+    that leads one of its band buckets. Another round with other leaders compares
+    across the classes that still meet in a bucket. It only saves work: what is
+    still apart in a bucket then is compared by its differences from one of the
+    bucket's texts, so any two similar texts that share a bucket end up in one class.
     """
     narrow = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -314,8 +336,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for seed in range(ROUNDS):
         crowded = stored(_mixed(crowded.select("band", "content"), classes), "mixed")
         classes = _joined(classes, _between_classes(stored(_verified(_across_classes(crowded, seed), sets), "verified")))
-    prefixes = stored(_prefixes(_mixed(crowded.select("band", "content"), classes), sets), "prefixes")
-    classes = _joined(classes, _between_classes(stored(_verified(_all_across_classes(prefixes), sets), "verified")))
+    members = stored(_with_references(_mixed(crowded.select("band", "content"), classes)), "references")
+    to_reference = _distinct_pairs(members.where("class <> ref_class"), F.struct("content", "class"), F.struct(F.col("ref").alias("content"), F.col("ref_class").alias("class")))
+    classes = _joined(classes, _between_classes(stored(_verified(to_reference, sets), "verified")))
+    members = members.select("content", "ref").join(classes.select(F.col("node").alias("content"), F.col("component").alias("class")), "content")
+    differences = stored(_differences(members, sets), "ordered")
+    classes = _joined(classes, _between_classes(stored(_verified(_across_references(differences), sets), "verified")))
     nodes = sketched.join(classes, F.col("content") == F.col("node"), "left").select("id", "text_key", "row", F.coalesce("component", "content").alias("content"))
     # a row without words has no node and stands alone under its row number
     group = ["group", "wordless"]

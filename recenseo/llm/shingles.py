@@ -103,12 +103,12 @@ def shingles(texts: list[str], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return found, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
-def in_chunks(texts: list[str], characters: int = 1 << 18) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about so many characters; a longer text comes alone."""
+def in_chunks(texts: list[str], characters: int = 1 << 18, most: int = 512) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about so many characters and at most so many texts; a longer text comes alone."""
     chunk: list[str] = []
     held = 0
     for text in texts:
-        if chunk and held + len(text) > characters:
+        if chunk and (held + len(text) > characters or len(chunk) == most):
             yield chunk
             chunk, held = [], 0
         chunk.append(text)

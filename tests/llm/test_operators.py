@@ -123,7 +123,9 @@ def test_near_duplicate_classes_match_all_pairs(spark):
 
 
 def test_few_links_among_many_variants_of_a_template(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates_module, "SIDE", 100)  # so that the template's shingles are split
+    compared = []
+    verified = near_duplicates_module._verified
+    monkeypatch.setattr(near_duplicates_module, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
     rows, links = [], []
     for first in range(0, 1200, 400):
         template = prose(first + 50, 120)
@@ -134,6 +136,7 @@ def test_few_links_among_many_variants_of_a_template(spark, monkeypatch):
     assert links == [(150, 250), (550, 650), (950, 1050)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i for i in range(1200)} | {b: a for a, b in links}
+    assert compared[-1] < 3 * 1200  # of 239,400 pairs within the templates
 
 
 def test_tokens_match_the_library(docs, empty, vocabulary):
