@@ -33,7 +33,7 @@ PARTS = 64
 APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 
 #: Rounds that compare with a few leaders of each bucket before the rest is compared in full.
-ROUNDS = 1
+ROUNDS = 2
 
 #: Darts in a unit cell by 16 bits of its hash: Poisson with mean 1.
 _CHANCES = np.cumsum([exp(-1) / factorial(darts) for darts in range(9)])
@@ -291,7 +291,8 @@ def _across_references(differences: DataFrame) -> DataFrame:
     # differences that a single class has come first, but link nothing
     placed = placed.withColumn("place", F.col("apart") - F.col("shared") + F.col("nth")).withColumn("level", F.floor(F.col("surplus") / F.col("step")))
     key, slack = ["ref", "shingle", "level"], 1e-6
-    member = F.struct("content", "class")
+    # a pair's first common difference leaves enough after it in both
+    member = F.struct("content", "class", (F.col("shared") - F.col("nth")).alias("onward"))
     held = placed.where(F.col("place") <= APART * F.col("size") + slack).select("ref", "entry.shingle", "level", member.alias("y"), F.col("surplus").alias("less"), F.col("class") == F.col("entry.top"))
     held = held.toDF(*key, "y", "less", "y_top")
     lowest = F.floor((F.col("surplus") - 2 * APART / SIMILARITY * F.col("size") - slack) / F.col("step"))
@@ -300,7 +301,9 @@ def _across_references(differences: DataFrame) -> DataFrame:
     asking = placed.select("ref", "entry.shingle", F.explode(levels), member, "surplus", F.col("class") == F.col("entry.top")).toDF(*key, "x", "more", "x_top")
     # pairs within the class that has a shingle most often are never gone through
     pairs = asking.where("not x_top").join(held, key).unionByName(asking.where("x_top").join(held.where("not y_top"), key))
-    return _distinct_pairs(pairs.where("x.class <> y.class and more >= less"), F.col("x"), F.col("y"))
+    enough = F.least("x.onward", "y.onward") >= (F.col("more") + F.col("less")) / 2 - slack
+    pairs = pairs.where("x.class <> y.class and more >= less").where(enough)
+    return _distinct_pairs(pairs, F.struct("x.content", "x.class"), F.struct("y.content", "y.class"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -315,8 +318,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     come last). Other columns of ``docs`` are not read.
 
     Each text is compared, exactly and on whole shingle sets, with one text
-    that leads one of its band buckets. Another round with other leaders compares
-    across the classes that still meet in a bucket. It only saves work: what is
+    that leads one of its band buckets. Two rounds with other leaders compare
+    across the classes that still meet in a bucket. They only save work: what is
     still apart in a bucket then is compared by its differences from one of the
     bucket's texts, so any two similar texts that share a bucket end up in one class.
     """
