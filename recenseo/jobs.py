@@ -26,10 +26,10 @@ from recenseo.operators.joins import attach_optional, combine_indicators, missin
 from recenseo.operators.ordering import top_k, with_rank
 from recenseo.operators.sets import tagged_union
 from recenseo.plans import model as mb
-from recenseo.plans import pipeline, quality, reports
+from recenseo.plans import levels, pipeline, quality, repair, reports
 from recenseo.plans.model import NATIONAL, CensusModel, build_model, validated_model
 from recenseo.sources.csv import export_csv, read_exported_csv
-from recenseo.sources.tables import load_raw_sources, load_table, source_paths, stage
+from recenseo.sources.tables import files_of, load_raw_sources, load_table, published_paths, source_paths, stage
 from recenseo.sources.workspace import output_path, stored
 from recenseo.specs import (
     DEFAULT_MUNICIPALITY,
@@ -58,21 +58,30 @@ def dictionary(spark: SparkSession, source_dir: str) -> list[tuple[str, str, str
     return [(r["campo"], r["tabela"], r["variavel"], r["tipo"]) for r in rows]
 
 
-# Validated models by (session, source folder, municipality), built once and
-# shared by all jobs that read them.
-_MODELS: dict[tuple[int, str, str], CensusModel] = {}
+# Validated models by session, source files and municipality, the last used at
+# the end. Built once and shared by all jobs that read them.
+_MODELS: dict[tuple, CensusModel] = {}
+#: Models that are kept at once.
+KEPT_MODELS = 4
 
 
 def model_of(spark: SparkSession, source_dir: str, municipality=M) -> CensusModel:
     """The validated model of one municipality (raises ``ConstraintViolation``).
 
-    Built and cached on first use. Call ``forget_models`` after the extracts
-    have changed.
+    Built and cached on first use, and again when the extracts have changed,
+    as their files' names, sizes and times tell. The model that was used
+    longest ago is released when there are more than ``KEPT_MODELS``.
     """
-    key = (id(spark), source_dir.rstrip("/"), str(municipality))
-    if key not in _MODELS:
-        _MODELS[key] = validated_model(raw_tables(spark, source_dir, MODEL_SOURCES), municipality)
-    return _MODELS[key]
+    paths = source_paths(source_dir, MODEL_SOURCES)
+    published = published_paths(source_dir)
+    files = tuple(files_of(spark, paths[name]) or files_of(spark, published[name]) for name in MODEL_SOURCES)
+    key = (id(spark), source_dir.rstrip("/"), str(municipality), files)
+    model = _MODELS.pop(key, None) or validated_model(raw_tables(spark, source_dir, MODEL_SOURCES), municipality)
+    _MODELS[key] = model
+    for old in [k for k in _MODELS if k[:3] == key[:3] and k != key] + list(_MODELS)[:-KEPT_MODELS]:
+        if old in _MODELS:
+            _MODELS.pop(old).unpersist()
+    return model
 
 
 def forget_models() -> None:
@@ -342,6 +351,14 @@ def tract_profile(spark: SparkSession, source_dir: str, municipality=M) -> DataF
     return reports.tract_profile(model_of(spark, source_dir, municipality))
 
 
+def services_coverage_by_neighbourhood(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
+    return reports.services_coverage_by_neighbourhood(model_of(spark, source_dir, municipality))
+
+
+def income_dispersion_by_neighbourhood(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
+    return reports.income_dispersion_by_neighbourhood(model_of(spark, source_dir, municipality))
+
+
 def tract_density(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
     return reports.tract_density(model_of(spark, source_dir, municipality))
 
@@ -553,9 +570,33 @@ def full_refresh(spark: SparkSession, source_dir: str, municipality=M, out_dir:
     return pipeline.full_refresh(spark, source_paths(source_dir), out, municipality)
 
 
+def refresh_from_published_files(spark: SparkSession, folder: str, municipality=M, out_dir: str | None = None) -> DataFrame:
+    """The full refresh from a folder of CSV files under their published names.
+
+    Delimiters are found out, and values may have line breaks. If files are
+    missing, one error names them all, and nothing is written.
+    """
+    return pipeline.full_refresh(spark, published_paths(folder), out_dir or output_path(spark, "refresh_from_published_files"), municipality)
+
+
 # Every municipality at once ------------------------------------------------------------
 
 
+def repair_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes extracts that give every municipality a valid model; returns (tabela, chave, motivo, linhas)."""
+    return repair.repair_extracts(raw_tables(spark, source_dir, MODEL_SOURCES), output_path(spark, "repair_extracts"))
+
+
+def tract_profile_all_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide row of every tract of every municipality, after the repairs of ``repair_extracts``."""
+    return reports.tract_profile(build_model(repair.repair(raw_tables(spark, source_dir, MODEL_SOURCES)), NATIONAL))
+
+
+def indicators_by_territorial_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Indicators of the country, each region, state and municipality, in total and by urban or rural status."""
+    return levels.indicators_by_level(tract_profile_all_municipalities(spark, source_dir), levels.municipality_parents(_setores(spark, source_dir)))
+
+
 def model_violations_all_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     v = mb.model_violations(national_model(spark, source_dir))
     return v.select("cd_municipio", "tabela", "restricao", "chave", "ocorrencias")

@@ -64,6 +64,7 @@ __all__ = [
     "count_rows",
     "distinct_counts",
     "exact_median_by",
+    "exact_quantiles_by",
     "moments",
     "ratio_of_sums",
     "weighted_mean",
@@ -106,3 +107,29 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, name: str =
     return middle.groupBy(*keys).agg(
         ((F.min("__v") + F.max("__v")) / F.lit(2.0)).alias(name)
     )
+
+
+def exact_quantiles_by(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group: (keys..., a column for each of ``quantiles``).
+
+    Quantile q of n sorted values lies at position q * (n - 1), counted from 0,
+    between the two values around it. Like ``exact_median_by``, this counts
+    distinct values first and keeps a running count of them, so repeated values
+    cost nothing more and no group is held in memory. Groups without a value
+    are absent.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    ordered = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("__upto", F.sum("__c").over(ordered)).withColumn("__n", F.sum("__c").over(Window.partitionBy(*keys)))
+    before = F.col("__upto") - F.col("__c")
+    aggs = []
+    for name, q in quantiles.items():
+        position = F.lit(float(q)) * (F.col("__n") - 1)
+        low, high = F.floor(position), F.ceil(position)
+        at = [F.max(F.when((before <= place) & (place < F.col("__upto")), F.col("__v"))) for place in (low, high)]
+        share = F.max(position - low)
+        aggs.append((at[0] + (at[1] - at[0]) * share).alias(name))
+    return ranked.groupBy(*keys).agg(*aggs)

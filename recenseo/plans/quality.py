@@ -113,9 +113,9 @@ def territory_null_counts(setores: DataFrame, cols: Sequence[str] = REQUIRED_TER
 
 
 def negative_areas(setores: DataFrame) -> DataFrame:
-    """Territory rows whose area parses to a number below zero (null or unparsable areas pass)."""
-    parsed = setores.select("CD_SETOR", "CD_MUN", "AREA_KM2", parse_decimal("AREA_KM2").alias("__area"))
-    return parsed.where(F.col("__area") < 0).withColumnRenamed("__area", "area_km2")
+    """Territory rows whose area parses to a number below zero, as ``area_valor`` (null or unparsable areas pass)."""
+    parsed = setores.select("CD_SETOR", "CD_MUN", "AREA_KM2", parse_decimal("AREA_KM2").alias("area_valor"))
+    return parsed.where(F.col("area_valor") < 0)
 
 
 def unparsable_value_counts(raw: Mapping[str, DataFrame], dictionary: Sequence[tuple[str, str, str, str]]) -> DataFrame:

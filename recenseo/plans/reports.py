@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from recenseo.functions.aggregates import ratio_of_sums, weighted_mean
 from recenseo.functions.columns import round_to, safe_ratio
-from recenseo.operators.aggregation import exact_median_by, moments, zscore
+from recenseo.operators.aggregation import exact_median_by, exact_quantiles_by, moments, zscore
 from recenseo.operators.filters import require_positive
 from recenseo.operators.joins import with_global_stats, with_hierarchy
 from recenseo.operators.ordering import sort_by, top_k, top_k_per_group
@@ -174,6 +174,29 @@ def income_inequality(model: CensusModel) -> DataFrame:
     return sort_by(named, "razao_media_mediana", False, [*scope, "nm_regional", "nm_bairro"])
 
 
+def income_dispersion_by_neighbourhood(model: CensusModel) -> DataFrame:
+    """Spread of income between the tracts of each (district code, neighbourhood name).
+
+    Tracts as in ``income_inequality``. ``desvio_padrao_ponderado`` is the
+    deviation of tract means from the neighbourhood's mean, weighted by heads;
+    ``intervalo_interquartil`` lies between the exact quartiles of tract
+    medians. Both are rounded to 2 places and 0 for a single tract.
+    """
+    scope = _scope(model)
+    measures = ["responsaveis_domicilio", "renda_media_responsavel", "renda_mediana_responsavel"]
+    rows = require_positive(model["indicador_renda"], *measures).select(*scope, "cd_setor", *measures).join(_tract_neighbourhood(model), scope + ["cd_setor"])
+    group = [*scope, "cd_regional", "nm_bairro"]
+    heads, mean = F.col("responsaveis_domicilio"), F.col("renda_media_responsavel")
+    means = rows.groupBy(*group).agg(_tract_count(model).alias("qtd_setores"), weighted_mean("renda_media_responsavel", "responsaveis_domicilio").alias("renda_media_ponderada"))
+    # deviations from the known mean: differences of large squares would lose digits
+    squares = rows.join(means, group).groupBy(*group).agg(safe_ratio(F.sum(heads * F.pow(mean - F.col("renda_media_ponderada"), 2)), F.sum(heads)).alias("__variance"))
+    quartiles = exact_quantiles_by(rows, group, "renda_mediana_responsavel", {"__lower": 0.25, "__upper": 0.75})
+    return means.join(squares, group).join(quartiles, group).join(_district_names(model), scope + ["cd_regional"]).select(
+        *scope, "cd_regional", "nm_regional", "nm_bairro", "qtd_setores", "renda_media_ponderada",
+        round_to(F.sqrt("__variance"), 2).alias("desvio_padrao_ponderado"), round_to(F.col("__upper") - F.col("__lower"), 2).alias("intervalo_interquartil"),
+    )
+
+
 def district_weighted_income(model: CensusModel) -> DataFrame:
     """Head-count weighted mean income per district code, over every income row (no positivity filter)."""
     scope = _scope(model)
@@ -275,6 +298,24 @@ def sanitation_vs_income(model: CensusModel, min_households: int = 30) -> DataFr
     return sort_by(named, "perc_esgoto", True, [*scope, "nm_regional", "nm_bairro"])
 
 
+#: Share of households in the coverage report -> the count it comes from.
+SERVICES = {"perc_agua_rede": "agua_rede_geral", "perc_agua_encanada": "agua_encanada_interna", "perc_lixo_coletado": "lixo_coletado_servico", "perc_esgoto": "esgoto_rede_geral"}
+
+
+def services_coverage_by_neighbourhood(model: CensusModel) -> DataFrame:
+    """Percentages of households with each service per (district code, neighbourhood name).
+
+    Tracts need occupied households. Sums skip nulls on their own, so a tract
+    without a service count still adds its households. Shares are rounded to 4
+    places, then times 100.
+    """
+    scope = _scope(model)
+    rows = require_positive(model["indicador_saneamento"], "domicilios_pp_ocupados").join(_tract_neighbourhood(model), scope + ["cd_setor"])
+    shares = [(round_to(ratio_of_sums(count, "domicilios_pp_ocupados"), 4) * F.lit(100.0)).alias(name) for name, count in SERVICES.items()]
+    grouped = rows.groupBy(*scope, "cd_regional", "nm_bairro").agg(F.sum("domicilios_pp_ocupados").alias("domicilios"), *shares)
+    return grouped.join(_district_names(model), scope + ["cd_regional"]).select(*scope, "cd_regional", "nm_regional", "nm_bairro", "domicilios", *SERVICES)
+
+
 # Vulnerability -----------------------------------------------------------------
 
 
@@ -407,6 +448,7 @@ __all__ = [
     "district_median_income",
     "district_sewerage_share",
     "district_weighted_income",
+    "income_dispersion_by_neighbourhood",
     "income_inequality",
     "income_moments",
     "literacy_by_age_band",
@@ -415,6 +457,7 @@ __all__ = [
     "sanitation_income_groups",
     "sanitation_services_by_neighbourhood",
     "sanitation_vs_income",
+    "services_coverage_by_neighbourhood",
     "tract_density",
     "tract_profile",
     "tracts_with_names",

@@ -54,6 +54,15 @@ def read_raw_csv(
     return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
+def values_have_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value goes on in the next line, which leaves an odd number of quotes in a line.
+
+    Many tasks look through a large file, and stop at the first such line.
+    """
+    line = F.col("value")
+    return not spark.read.text(path).where((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1).isEmpty()
+
+
 def _writer(df: DataFrame, sep: str):
     return (
         df.write.mode("overwrite")

@@ -29,11 +29,14 @@ class MissingInputs(FileNotFoundError):
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Reads one raw extract by its file kind: Parquet or CSV."""
+    """Reads one raw extract by its file kind: Parquet or CSV.
+
+    A CSV file is split over many tasks unless values in it have line breaks.
+    """
     if path.lower().rstrip("/").endswith(".csv"):
-        from recenseo.sources.csv import read_raw_csv
+        from recenseo.sources.csv import read_raw_csv, values_have_line_breaks
 
-        return read_raw_csv(spark, path)
+        return read_raw_csv(spark, path, multi_line=values_have_line_breaks(spark, path))
     return spark.read.parquet(path)
 
 
@@ -43,6 +46,25 @@ def source_paths(source_dir: str, names: Sequence[str] = RAW_ORDER, suffix: str
     return {name: f"{base}/{name}{suffix}" for name in names}
 
 
+def published_paths(folder: str) -> dict[str, str]:
+    """Locations of the seven extracts in ``folder`` under the names they are published with."""
+    return {name: f"{folder.rstrip('/')}/{RAW_TABLES[name][2]}" for name in RAW_ORDER}
+
+
+def files_of(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """(name, bytes, time of change) of each file at ``path``, on any storage that Spark reads; none if it is missing."""
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(location):
+        return ()
+    found, files = [], system.listFiles(location, True)
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def load_raw_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Opens every raw extract, reporting all missing inputs in one error.
 
