@@ -28,7 +28,7 @@ from recenseo.llm.vocabulary import WordCache, parse_vocabulary, split_words
 class TokenAutomaton:
     """Which tokens may follow each other, with an encoder and a decoder."""
 
-    def __init__(self, content: str, table_limit: int = 1_000_000):
+    def __init__(self, content: str, table_limit: int = 400_000):
         vocabulary = parse_vocabulary(content)
         self.labels, self.segments, self.specials = vocabulary.labels, vocabulary.segments, vocabulary.specials
         self.parts = {made: (left, right, rank) for rank, (left, right, made) in enumerate(vocabulary.merges)}

@@ -103,7 +103,7 @@ def vocabulary_content(name: str, folder: str | None = None) -> str:
 class WordCache(dict):
     """Results by word, worked out on first use; emptied when ``limit`` words are held, so memory stays bounded."""
 
-    def __init__(self, work, limit: int = 500_000):
+    def __init__(self, work, limit: int = 200_000):
         super().__init__()
         self.work, self.limit = work, limit
 
