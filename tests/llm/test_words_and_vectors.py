@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from recenseo.llm import spelling
-from recenseo.llm.language_model import fit_language_model, score_texts
+from recenseo.llm.language_model import fit_language_model, score_texts, tokens
 from recenseo.llm.spelling import frequent_words, letter_runs, spelling_variants
 from recenseo.llm.vector_codes import PARTS, compress_vectors, restored_vectors
 
@@ -29,9 +29,9 @@ def test_scores_match_counts_and_context_helps(spark):
     assert (model.total, model.distinct) == (total, len(counts))
     expected = []
     for i, text in TEXTS:
-        tokens = split(text)
-        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens)
-        expected.append((i, len(tokens), sum(counts[t] > 0 for t in tokens), round(base, 4)))
+        found = split(text)
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in found)
+        expected.append((i, len(found), sum(counts[t] > 0 for t in found), round(base, 4)))
     got = score_texts(docs, model).collect()
     assert sorted(((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got), key=str) == sorted(expected, key=str)
     assert all(r.score < 0 for r in got)
@@ -49,13 +49,12 @@ def test_probabilities_of_all_tokens_add_up(spark):
     last = {}
     for text in (t for _, t in after):
         parts = np.concatenate([model.class_odds(rows)[np.arange(len(c)), c] for _, rows, c, _, _ in model.steps([text])])
-        ranks, _ = model.placed(np.concatenate([__import__("recenseo.llm.language_model", fromlist=["tokens"]).tokens([text])[0]]))
+        ranks, _ = model.placed(tokens([text])[0])
         _, _, _, frequent, cells = next(model.steps([text]))
         odds = parts.astype(float)
         odds[frequent] *= model.member_odds(cells, ranks[frequent])
         last[text] = odds[2]  # the token after "w5 w6"
-    unseen = last["w5 w6 unseen"]
-    assert sum(last.values()) - unseen + unseen == pytest.approx(1, abs=1e-3)
+    assert sum(last.values()) == pytest.approx(1, abs=1e-3)
 
 
 def _codes_by_hand(rows, entries=64, rounds=2):
