@@ -3,6 +3,11 @@
 Given rules name a host and the beginning of a path. The URLs that they decide
 are labels: FP-growth finds the combinations of URL tokens that go with one
 verdict, and combinations with enough support and confidence decide the rest.
+
+The number of combinations doubles with each token that URLs share, and some
+share dozens of parameters. So a URL enters with its most telling tokens of
+each kind, those that best separate the verdicts. That bounds the work for any
+URLs, and labelled and judged ones are described alike.
 """
 
 from __future__ import annotations
@@ -15,6 +20,9 @@ from pyspark.sql import functions as F
 
 MIN_SUPPORT, MIN_CONFIDENCE = 0.02, 0.8
 
+#: Kinds of tokens, and how many of each describe a URL.
+KINDS, TELLING = ("scheme", "host", "path", "query", "type"), 3
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -44,7 +52,7 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     mark = lambda kind, values: F.transform(values, lambda x: F.concat(F.lit(kind), F.regexp_replace(x, r"\d+", "0")))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(F.lit("host:"), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
-    steps = F.slice(F.split(path, "/"), 2, 1 << 20)
+    steps = F.split(F.regexp_replace(path, "^/", ""), "/")
     names = F.regexp_extract_all(F.regexp_extract(url, r"(?s)\?([^#]*)", 1), F.lit(r"(?:^|&)([^=&]*)"), 1)
     kind = F.regexp_extract_all(path, F.lit(r"(\.[A-Za-z]+)$"), 1)
     return F.array_distinct(F.concat(mark("scheme:", F.array(F.regexp_extract(url, r"^([A-Za-z]+)://", 1))), domains, mark("path:", steps), mark("query:", names), mark("type:", kind)))
@@ -65,6 +73,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow", i
     first = F.coalesce(*[F.when(r.fits(F.col("host"), F.col("path")), F.struct(F.lit(r.prefix).alias("prefix"), F.lit(r.verdict).alias("verdict"))) for r in longest_first])
     tokens = F.when(F.col("host") == "", F.array().cast("array<string>")).otherwise(url_tokens(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")))
     parts = parts.withColumn("given", first).withColumn("tokens", tokens)
+    order = telling_tokens(parts.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict")))
+    parts = parts.withColumn("tokens", described("tokens", order))
 
     mined = mine_rules(parts.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict")))
     # URLs with the same tokens get the same verdict, so each set of tokens is looked up once
@@ -78,6 +88,26 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow", i
     )
 
 
+def telling_tokens(labelled: DataFrame) -> list[str]:
+    """The tokens of ``labelled`` (tokens, verdict) with enough support for a rule, the most telling first.
+
+    A token tells more the larger the share of its commonest verdict is, then
+    the more URLs have it. Few reach the support: at most the mean number of
+    tokens of a URL divided by ``MIN_SUPPORT``.
+    """
+    least = MIN_SUPPORT * labelled.count()
+    by_verdict = labelled.select(F.explode("tokens").alias("token"), "verdict").groupBy("token", "verdict").agg(F.count("*").alias("n"))
+    tokens = by_verdict.groupBy("token").agg(F.sum("n").alias("urls"), F.max("n").alias("most")).where(F.col("urls") >= least)
+    return [r.token for r in tokens.orderBy(F.desc(F.col("most") / F.col("urls")), F.desc("urls"), "token").collect()]
+
+
+def described(tokens: str, order: list[str]) -> Column:
+    """The first ``TELLING`` tokens of each kind, by their place in ``order``."""
+    by_kind = [[t for t in order if t.startswith(f"{kind}:")] for kind in KINDS]
+    chosen = [F.slice(F.array_intersect(F.lit(names), F.col(tokens)), 1, TELLING) for names in by_kind if names]
+    return F.concat(F.array().cast("array<string>"), *chosen)
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """An inverted index of the association rules from ``tokens`` to ``verdict``.
 
