@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recenseo.llm.tables import text_key, text_or_empty
+from recenseo.llm.tables import PARTS, text_key, text_or_empty
 from recenseo.sources.workspace import stored
 
 FINGERPRINT_BITS = 48
 BLOCK_ROWS = 1 << 16
+#: Fingerprints that one owner compares, about.
+OWNER_ROWS = 1 << 22
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -106,7 +108,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     narrow = docs.select(
         F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), F.unhex(F.sha2(normalised.cast("binary"), 256)).alias("digest")
     )
-    owners = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // OWNER_ROWS, 1)
     fields = [("block", T.LongType()), ("owner", T.IntegerType()), ("place", T.IntegerType()), ("repeated", T.BooleanType()), ("row", T.LongType()),
               ("message", T.BinaryType()), ("id", docs.schema[id_col].dataType), ("text_key", T.LongType()), ("digest", T.BinaryType())]
     schema = T.StructType([T.StructField(*f) for f in fields])
@@ -134,9 +136,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .select("id", "text_key", "digest", "row", (F.col("repeated") | (F.getbit(byte, marked) == 1)).alias("suspect"))
     )
     rows = stored(rows, "suspects")
-    suspects, alone = rows.where("suspect"), rows.where("not suspect")
-    groups = suspects.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
-    grouped = suspects.join(groups, "digest").select(
+    # a group's rows are dealt over parts, so that no task gets a large group whole
+    suspects, alone = rows.where("suspect").withColumn("part", (F.col("row") % PARTS).cast("int")), rows.where("not suspect")
+    parts = suspects.groupBy("digest", "part").agg(F.count("*").alias("rows"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    groups = parts.groupBy("digest").agg(F.sum("rows").alias("group_size"), F.min("first").alias("first"), F.collect_list("part").alias("parts"))
+    groups = groups.select("digest", "group_size", "first", F.explode("parts").alias("part"))
+    grouped = suspects.join(groups, ["digest", "part"]).select(
         "id", "text_key", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"
     )
     single = alone.select("id", "text_key", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
