@@ -45,14 +45,13 @@ def _prints(df: DataFrame, lengths: list[int]) -> DataFrame:
     return reduce(_with_prints, lengths, df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))).drop("hashes")
 
 
-def _changes(prints: str) -> Column:
-    """The fingerprints without repeats of the one before."""
-    return F.filter(prints, lambda x, i: (i == 0) | (x != F.get(prints, i - 1))).alias(prints)
-
-
-def _places_met(prints: str) -> Column:
-    """Places of the windows whose fingerprint is in ``met``."""
-    return F.array_compact(F.transform(prints, lambda x, i: F.when(F.array_contains("met", x), i)))
+def _with_runs(df: DataFrame, length: int) -> DataFrame:
+    """Adds ``runs_<length>``: each run of windows with one fingerprint, as (print, first, last)."""
+    prints = f"prints_{length}"
+    starts = F.filter(F.transform(prints, lambda x, i: F.when((i == 0) | (x != F.get(prints, i - 1)), F.struct(x.alias("print"), i.alias("first")))), lambda x: x.isNotNull())
+    last = lambda i: F.coalesce(F.get("starts", i + 1).getField("first"), F.size(prints)) - 1
+    runs = F.transform("starts", lambda x, i: F.struct(x.getField("print").alias("print"), x.getField("first").alias("first"), last(i).alias("last")))
+    return df.withColumn("starts", starts).withColumn(f"runs_{length}", runs).drop("starts")
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
@@ -81,25 +80,23 @@ def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     windows = stored(windows.distinct(), "benchmark-windows")
 
     scanned = _prints(docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), words(text_col).alias("words")), lengths)
-    scanned = stored(scanned.select("id", "text_key", F.size("words").cast("long").alias("n_words"), *[_changes(f"prints_{n}") for n in lengths]), "fingerprints")
+    scanned = reduce(_with_runs, lengths, scanned)
+    scanned = stored(scanned.select("id", "text_key", F.size("words").cast("long").alias("n_words"), *[f"runs_{n}" for n in lengths]), "fingerprints")
 
     shared = windows.select("length", "print").distinct()
     met = reduce(
         DataFrame.union,
-        [scanned.select("id", "text_key", F.lit(n).alias("length"), F.explode_outer(f"prints_{n}").alias("print")).join(shared, ["length", "print"]) for n in lengths],
+        [scanned.select("id", "text_key", F.lit(n).alias("length"), F.inline(f"runs_{n}")).join(shared, ["length", "print"]).select("id", "text_key", "length", "first", "last") for n in lengths],
     )
-    met = stored(met.groupBy("id", "text_key").agg(F.collect_set("print").alias("met")), "met")
+    # rows that repeat both id and text have the same runs
+    met = stored(met.groupBy("id", "text_key").agg(F.collect_set(F.struct("length", "first", "last")).alias("met")), "met")
 
     suspects = rows_by_key(docs, met.withColumnRenamed("id", id_col), id_col, text_col)
-    suspects = _prints(suspects.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), words(text_col).alias("words")), lengths).alias("s")
+    suspects = suspects.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), words(text_col).alias("words")).alias("s")
     suspects = suspects.join(met.alias("m"), F.col("s.id").eqNullSafe(F.col("m.id")) & (F.col("s.text_key") == F.col("m.text_key"))).select("s.*", "met")
-    places = reduce(
-        DataFrame.union,
-        [
-            suspects.select("id", "text_key", "words", F.lit(n).alias("length"), F.explode_outer(_places_met(f"prints_{n}")).alias("place"))
-            .select("id", "text_key", "length", "place", F.slice("words", F.col("place") + 1, n).alias("window"))
-            for n in lengths
-        ],
+    met_places = F.flatten(F.transform("met", lambda m: F.transform(F.sequence(m["first"], m["last"]), lambda i: F.struct(m["length"].alias("length"), i.alias("place")))))
+    places = suspects.select("id", "text_key", "words", F.explode(met_places).alias("at")).select(
+        "id", "text_key", "at.length", "at.place", F.expr("slice(words, at.place + 1, at.length)").alias("window")
     )
     covered = F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("place", F.col("place") + F.col("length") - 1)))))
     hits = places.join(windows.select("item", "length", "window"), ["length", "window"]).groupBy("id", "text_key").agg(covered.cast("long").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -21,7 +23,7 @@ from recenseo.llm.sharding import first_map, rebalance, shard_by_bytes
 from recenseo.llm.shingles import shingles
 from recenseo.llm.token_counts import count_tokens
 from recenseo.llm.toxicity import fit_toxicity, folded_words, score_toxicity
-from recenseo.llm.url_rules import UrlRule, judge_urls
+from recenseo.llm.url_rules import MIN_CONFIDENCE, MIN_SUPPORT, UrlRule, judge_urls, mine_rules
 from recenseo.llm.vocabulary import vocabulary_content
 
 SCHEMA = "doc_id long, text string, id long, digest string, content long"
@@ -255,3 +257,40 @@ def test_held_out_accuracy(spark, data_dir, query, label):
     good, bad = [r.score for r in rows if r[label]], [r.score for r in rows if not r[label]]
     wins = np.mean([np.mean(np.array(bad) < g) + 0.5 * np.mean(np.array(bad) == g) for g in good])
     assert wins > 0.95
+
+
+def test_mined_url_rules_match_counts(spark):
+    verdict = lambda i: "block" if i % 3 else "allow"
+    # made-up tokens: "path:a" and "query:q" go with one verdict, the rest with both
+    rows = [(["host:com", "path:a" if i % 3 else "path:b", *(["query:q"] if i % 6 == 1 else []), f"type:.{i}"], verdict(i)) for i in range(60)]
+    rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    expected = {}
+    for tokens, _ in rows:
+        for size in range(1, len(tokens) + 1):
+            for chosen in itertools.combinations(sorted(tokens), size):
+                fits = [v for t, v in rows if set(chosen) <= set(t)]
+                for v in set(fits):
+                    if fits.count(v) >= MIN_SUPPORT * len(rows) and fits.count(v) >= MIN_CONFIDENCE * len(fits):
+                        expected[chosen, v] = (fits.count(v) / len(fits), fits.count(v) / len(rows))
+    assert {(tuple(sorted(r.antecedent)), r.verdict): (pytest.approx(r.confidence), pytest.approx(r.support)) for r in rules} == expected
+
+
+def test_urls_that_share_many_parameters(spark):
+    # made-up tracking parameters; every URL lacks a different few of them
+    query = lambda i: "&".join(f"p{'abcdefghijklmnopqrstuvwxyzABCD'[n]}=1" for n in range(30) if (i * 7 + n) % 11)
+    urls = [(i, f"https://{'a.com/de' if i % 2 else 'b.org/fr'}/{i}?{query(i)}") for i in range(200)] + [(500, f"https://c.net/de/1?{query(3)}"), (501, f"https://c.net/fr/1?{query(3)}")]
+    rules = [UrlRule("org/", "allow"), UrlRule("com/de/", "block")]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()}
+    assert (got[500], got[501]) == ("block", "allow")
+
+
+def test_long_shared_passages_take_linear_time(spark):
+    # distinct words, so that every window has a fingerprint of its own
+    seconds = []
+    for n in (20_000, 20_000, 80_000):
+        text = " ".join(f"w{i}" for i in range(n))
+        begin = time.monotonic()
+        row = decontaminate(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(1, text)], "item_id long, text string")).first()
+        seconds.append(time.monotonic() - begin)
+        assert (row.n_words, row.n_hit) == (n, n)
+    assert seconds[2] < 8 * seconds[1]
