@@ -26,7 +26,7 @@ from recenseo.operators.joins import attach_optional, combine_indicators, missin
 from recenseo.operators.ordering import top_k, with_rank
 from recenseo.operators.sets import tagged_union
 from recenseo.plans import model as mb
-from recenseo.plans import levels, pipeline, quality, repair, reports
+from recenseo.plans import consistency, estimates, inequality, levels, names, pipeline, quality, repair, reports, typology
 from recenseo.plans.model import NATIONAL, CensusModel, build_model, validated_model
 from recenseo.sources.csv import export_csv, read_exported_csv
 from recenseo.sources.tables import files_of, load_raw_sources, load_table, published_paths, source_paths, stage
@@ -587,9 +587,39 @@ def repair_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return repair.repair_extracts(raw_tables(spark, source_dir, MODEL_SOURCES), output_path(spark, "repair_extracts"))
 
 
+def repaired_national_model(spark: SparkSession, source_dir: str) -> CensusModel:
+    """The model of every municipality after the repairs of ``repair_extracts``."""
+    return build_model(repair.repair(raw_tables(spark, source_dir, MODEL_SOURCES)), NATIONAL)
+
+
 def tract_profile_all_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide row of every tract of every municipality, after the repairs of ``repair_extracts``."""
-    return reports.tract_profile(build_model(repair.repair(raw_tables(spark, source_dir, MODEL_SOURCES)), NATIONAL))
+    return reports.tract_profile(repaired_national_model(spark, source_dir))
+
+
+def inequality_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Income inequality of the country, each region, state and municipality, between and within its parts."""
+    return inequality.inequality_by_level(repaired_national_model(spark, source_dir), levels.municipality_parents(_setores(spark, source_dir)))
+
+
+def consistency_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the tracts whose measures contradict each other; returns their numbers per municipality and rule."""
+    return consistency.consistency_by_municipality(tract_profile_all_municipalities(spark, source_dir), output_path(spark, "consistency_by_municipality"))
+
+
+def missing_income_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mean income of every tract with households, estimated where it is suppressed or missing."""
+    return estimates.missing_income_estimates(tract_profile_all_municipalities(spark, source_dir))
+
+
+def neighbourhood_typology(spark: SparkSession, source_dir: str, types: int = 5) -> DataFrame:
+    """The neighbourhoods of all municipalities in a few types, from most to least vulnerable."""
+    return typology.neighbourhood_typology(national_model(spark, source_dir), types)
+
+
+def neighbourhood_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One name for each neighbourhood of every municipality, and how far the extract disagrees."""
+    return names.neighbourhood_names(_setores(spark, source_dir))
 
 
 def indicators_by_territorial_level(spark: SparkSession, source_dir: str) -> DataFrame:
