@@ -70,17 +70,31 @@ def rebalance(slot_map: dict[int, int], sizes: dict[int, int], shards: int) -> d
     return new
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """(records with their shard, the stored slot map with versions 1 and 2).
+def shard_by_bytes(
+    docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text", slot_map: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(records with their shard, the stored slot map with its new version).
+
+    Pass the ``slot_map`` of an earlier call, read from wherever it is kept, to
+    edit it: its last version is rebalanced for the sizes and the number of
+    shards of now, so most records stay where they are, and the result has
+    all earlier versions too. ``slots`` is then that of the map. Without one, slots
+    are dealt in turn as version 1, and version 2 is rebalanced.
 
     Sizes are the UTF-8 bytes of the text (null: none) plus 1. Records carry
     ``id_col``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and
     ``position``, a gapless number from 0 inside the shard. Repeated rows are
     sharded like any others; null ids and texts are allowed; an empty table
-    gives no records and the first map twice. The only data that passes the
+    gives no records and a map that nothing has moved in. The only data that passes the
     driver are the sizes of the ``slots`` slots, a fixed number.
     """
     spark = docs.sparkSession
+    if slot_map is None:
+        before, last = first_map(shards, slots), 1
+    else:
+        last = slot_map.agg(F.max("version")).first()[0]
+        before = {r.virtual_slot: r.shard for r in slot_map.where(F.col("version") == last).collect()}  # a row per slot, a fixed number
+        slots = len(before)
     text = text_or_empty(text_col)
     # narrow and stored, so that row numbers within a slot come from fixed rows and texts are read once
     records = stored(
@@ -92,17 +106,16 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_col:
     )
     totals = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
     sizes, rows = {r.virtual_slot: r.bytes for r in totals}, {r.virtual_slot: r.rows for r in totals}
-    versions = {1: first_map(shards, slots)}
-    versions[2] = rebalance(versions[1], sizes, shards)
     entries, begin = [], [0] * shards
-    for version, slot_map in versions.items():
-        for slot, shard in slot_map.items():
-            entries.append((version, slot, shard, sizes.get(slot, 0), begin[shard] if version == 2 else None))
-            if version == 2:
-                begin[shard] += rows.get(slot, 0)
-    slot_map = stored(spark.createDataFrame(entries, "version int, virtual_slot int, shard int, bytes long, first_position long"), "slot-map")
+    for slot, shard in rebalance(before, sizes, shards).items():
+        entries.append((last + 1, slot, shard, sizes.get(slot, 0), begin[shard]))
+        begin[shard] += rows.get(slot, 0)
+    columns = "version int, virtual_slot int, shard int, bytes long, first_position long"
+    if slot_map is None:
+        slot_map = spark.createDataFrame([(last, slot, shard, sizes.get(slot, 0), None) for slot, shard in before.items()], columns)
+    slot_map = stored(slot_map.unionByName(spark.createDataFrame(entries, columns)), "slot-map")
     in_slot = Window.partitionBy("virtual_slot").orderBy(id_col, "text_crc32")
-    current = slot_map.where("version = 2").select("virtual_slot", "shard", "first_position")
+    current = slot_map.where(F.col("version") == last + 1).select("virtual_slot", "shard", "first_position")
     placed = (
         records.withColumn("in_slot", F.row_number().over(in_slot) - 1)
         .join(F.broadcast(current), "virtual_slot")  # a row per slot, a fixed number

@@ -188,6 +188,20 @@ def test_sharding(docs, empty):
     assert shard_by_bytes(empty)[0].collect() == []
 
 
+def test_a_stored_slot_map_is_edited(spark):
+    table = spark.createDataFrame([(i, "x" * random.Random(i).randrange(200)) for i in range(3000)], "doc_id long, text string")
+    first, slot_map = shard_by_bytes(table, shards=4, slots=512)
+    second, edited = shard_by_bytes(table, shards=5, slot_map=slot_map)
+    assert sorted(r.version for r in edited.select("version").distinct().collect()) == [1, 2, 3]
+    assert edited.count() == 3 * 512 and edited.where("version < 3").exceptAll(slot_map).isEmpty()
+    before, rows = {r.doc_id: r.shard for r in first.collect()}, second.collect()
+    load = [sum(r.size for r in rows if r.shard == shard) for shard in range(5)]
+    assert max(load) - min(load) <= 0.01 * max(load)
+    assert sum(r.shard != before[r.doc_id] for r in rows) < 0.3 * len(rows)
+    same, _ = shard_by_bytes(table, shards=5, slot_map=edited)
+    assert {r.doc_id: r.shard for r in same.collect()} == {r.doc_id: r.shard for r in rows}
+
+
 def test_rebalancing_evens_out_and_moves_little():
     sizes = {slot: random.Random(slot).randrange(1000) for slot in range(500)}
     even = rebalance(first_map(4, 500), sizes, 4)
