@@ -32,7 +32,7 @@ PARTS = 64
 #: Sets are similar exactly if they differ in no more elements than this share of both their sizes.
 APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 
-#: Rounds that compare with a few leaders of each bucket before the rest is compared in full.
+#: Rounds that compare each text with one reference of each of its buckets before the rest is compared in full.
 ROUNDS = 1
 
 #: Darts in a unit cell by 16 bits of its hash: Poisson with mean 1.
@@ -219,26 +219,13 @@ def _distinct_pairs(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
     return pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), F.col("a.class").alias("a_class"), F.col("b.class").alias("b_class"))
 
 
-def _across_classes(mixed: DataFrame, seed: int) -> DataFrame:
-    """Pairs (a, b) of members of a bucket with a member of another class there, and their classes.
-
-    Eight members lead each bucket, the ends of four orders that ``seed``
-    picks. So a bucket of n members gives at most 8 n pairs.
-    """
-    orders = [F.struct(F.xxhash64("class", F.lit(n)), F.xxhash64("content", F.lit(n)), "class", "content") for n in range(4 * seed, 4 * seed + 4)]
-    ends = F.array(*[end(order) for order in orders for end in (F.min, F.max)])
-    leaders = mixed.groupBy("band").agg(ends.alias("leaders"))
-    pairs = mixed.join(leaders, "band").select("content", "class", F.explode("leaders").alias("leader")).where("class <> leader.class")
-    return _distinct_pairs(pairs, F.struct("content", "class"), F.struct("leader.content", "leader.class"))
-
-
-def _with_references(mixed: DataFrame) -> DataFrame:
+def _with_references(mixed: DataFrame, seed: int) -> DataFrame:
     """(content, class, ref, ref_class): each member with the reference of each of its buckets, once.
 
-    The reference is the member with the smallest hash, so buckets with much
-    the same members mostly have the same one.
+    The reference is the member with the smallest hash, which ``seed`` varies,
+    so buckets with much the same members mostly have the same one.
     """
-    least = mixed.groupBy("band").agg(F.min(F.struct(F.xxhash64("content"), "content", "class")).alias("least"))
+    least = mixed.groupBy("band").agg(F.min(F.struct(F.xxhash64("content", F.lit(seed)), "content", "class")).alias("least"))
     return mixed.join(least, "band").select("content", "class", F.col("least.content").alias("ref"), F.col("least.class").alias("ref_class")).distinct()
 
 
@@ -318,10 +305,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     come last). Other columns of ``docs`` are not read.
 
     Each text is compared, exactly and on whole shingle sets, with one text
-    that leads one of its band buckets. Another round with other leaders compares
-    across the classes that still meet in a bucket. It only saves work: what is
-    still apart in a bucket then is compared by its differences from one of the
-    bucket's texts, so any two similar texts that share a bucket end up in one class.
+    that leads one of its band buckets. Where a bucket still holds several classes,
+    its texts are compared with a reference there. What is apart even then is
+    compared by its differences from that reference, so any two similar texts
+    that share a bucket end up in one class.
     """
     narrow = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -337,11 +324,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
     classes = _joined(members.select(F.col("content").alias("node"), F.col("content").alias("component")), links)
     for seed in range(ROUNDS):
-        crowded = stored(_mixed(crowded.select("band", "content"), classes), "mixed")
-        classes = _joined(classes, _between_classes(stored(_verified(_across_classes(crowded, seed), sets), "verified")))
-    members = stored(_with_references(_mixed(crowded.select("band", "content"), classes)), "references")
-    to_reference = _distinct_pairs(members.where("class <> ref_class"), F.struct("content", "class"), F.struct(F.col("ref").alias("content"), F.col("ref_class").alias("class")))
-    classes = _joined(classes, _between_classes(stored(_verified(to_reference, sets), "verified")))
+        members = stored(_with_references(_mixed(crowded.select("band", "content"), classes), seed), "references")
+        to_reference = _distinct_pairs(members.where("class <> ref_class"), F.struct("content", "class"), F.struct(F.col("ref").alias("content"), F.col("ref_class").alias("class")))
+        classes = _joined(classes, _between_classes(stored(_verified(to_reference, sets), "verified")))
     members = members.select("content", "ref").join(classes.select(F.col("node").alias("content"), F.col("component").alias("class")), "content")
     differences = stored(_differences(members, sets), "ordered")
     classes = _joined(classes, _between_classes(stored(_verified(_across_references(differences), sets), "verified")))
