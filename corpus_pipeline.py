@@ -19,7 +19,7 @@ from recenseo.llm.queries import GOOD_FROM, VOCABULARY
 from recenseo.llm.tables import read_table, rows_by_key, text_key
 from recenseo.llm.training import labelled_sample
 from recenseo.llm.vocabulary import vocabulary_content
-from recenseo.sources.workspace import stored
+from recenseo.sources.workspace import passing_tables, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the table ``documents``; each stage's result is written and read again."""
+    """Applies all stages to the table ``documents``.
+
+    Each stage's result is written and read again, and the tables that the stage made on its way are deleted.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return STAGES[-1][1](spark, docs, folder)
