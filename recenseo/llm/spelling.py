@@ -114,7 +114,7 @@ class WordVectors:
         self.vectors, self.times = vectors[first], times
         self.first, self.order = np.cumsum(times) - times, np.argsort(place, kind="stable")
         self.bits = unary(self.vectors)
-        # where a replaced letter may leave no trace in the bits
+        # where a replaced letter, or one that shorter words lack, may leave no trace in the bits
         self.blurred = self.vectors[:, 26:].any(axis=1) | (self.vectors > 4).any(axis=1)
 
 
@@ -132,7 +132,7 @@ def near_pairs(asked: WordVectors, held: WordVectors, tree: KdTree, distance: in
             which, nth = counted((end - begin)[band])
             a, b = query[band][which] + start, tree.order[begin[band][which] + nth]
             apart = np.bitwise_count(asked.bits[a] ^ held.bits[b]).sum(axis=1)
-            fit = (apart <= distance) & ((apart > 0) | asked.blurred[a])
+            fit = (apart <= distance) & ((apart > 0) | held.blurred[b])
             yield from _verified(asked, held, a[fit], b[fit])
 
 

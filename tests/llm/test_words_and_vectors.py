@@ -119,6 +119,12 @@ def test_spelling_variants_match_all_pairs(spark, monkeypatch, cell_words):
     assert spelling_variants(table.limit(0)).collect() == []
 
 
+def test_fifth_equal_letter_makes_words_near(spark):
+    table = spark.createDataFrame([("heatreblerees", 300), ("hatreblerees", 300), ("heatreblrees", 7)], "word string, n long")
+    got = {r.word: tuple(r[1:]) for r in spelling_variants(table).collect()}
+    assert got == {"heatreblerees": (None, "heatreblerees", 300, 2, None), "hatreblerees": (None, "hatreblerees", 300, 1, None), "heatreblrees": ("heatreblerees", "heatreblerees", 7, 1, 300)}
+
+
 def test_words_of_texts(spark):
     texts = [(1, "Élément element ELEMENTS, elements"), (2, None), (3, ""), (4, "elements x1elements")]
     runs = letter_runs(spark.createDataFrame(texts, "doc_id long, text string"))
