@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recenseo.functions.columns import blank_to_null, parse_decimal
 from recenseo.operators.sets import tagged_union
 from recenseo.plans.model import neighbourhood_id
+from recenseo.sources.workspace import stored
 from recenseo.specs import RAW_TABLES
 
 OTHER_NEIGHBOURHOOD, NEGATIVE_AREA, REPEATED = "outro_bairro", "area_negativa", "repetida"
@@ -27,11 +28,12 @@ def _negative_area() -> Column:
 def _placed(setores: DataFrame) -> DataFrame:
     """Territory rows with ``__away``: whether the municipality also lists the tract under a smaller neighbourhood id.
 
-    Only tracts under several ids are joined back, on a small table.
+    Only tracts under several ids are joined back. They are stored first, so
+    that Spark knows how few they are and doesn't shuffle the territory rows.
     """
     place = neighbourhood_id()
     tracts = setores.where(blank_to_null("CD_SETOR").isNotNull()).groupBy(F.col("CD_MUN").alias("__mun"), F.col("CD_SETOR").alias("__tract"))
-    several = tracts.agg(F.min(place).alias("__stays"), F.max(place).alias("__last")).where("__stays <> __last").drop("__last")
+    several = stored(tracts.agg(F.min(place).alias("__stays"), F.max(place).alias("__last")).where("__stays <> __last").drop("__last"), "moved-tracts")
     same = (F.col("CD_MUN") == F.col("__mun")) & (F.col("CD_SETOR") == F.col("__tract"))
     return setores.join(several, same, "left").select(*setores.columns, F.coalesce(place != F.col("__stays"), F.lit(False)).alias("__away"))
 
@@ -57,18 +59,32 @@ def _unpacked(df: DataFrame, packed: str, *more: Column) -> list[Column]:
     return [F.col(f"{packed}.c{i}.value").alias(c) for i, c in enumerate(df.columns)] + list(more)
 
 
+def _by_repeats(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` stands once, and those whose ``key`` is repeated; nulls are one key.
+
+    Only keys are shuffled to tell them apart. The repeated ones are stored, so
+    that Spark knows how few they are and doesn't shuffle whole rows either.
+    """
+    repeated = stored(df.groupBy(F.col(key).alias("__repeated")).count().where("count > 1").select("__repeated"), "repeated-keys")
+    same = F.col(key).eqNullSafe(F.col("__repeated"))
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
+
+
 def repair_indicator(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``: the first by its columns from left to right in binary order, null and empty last.
 
-    A grouped minimum, combined before the shuffle, so a key that is repeated
-    very often costs no more than any other.
+    Rows with a repeated key go through a grouped minimum, combined before the
+    shuffle, so a key that is repeated very often costs no more than any other.
     """
-    return df.groupBy(F.col(key).alias("__key")).agg(F.min(_in_order(df)).alias("__first")).select(*_unpacked(df, "__first"))
+    once, several = _by_repeats(df, key)
+    first = several.groupBy(F.col(key).alias("__key")).agg(F.min(_in_order(df)).alias("__first")).select(*_unpacked(df, "__first"))
+    return once.union(first)
 
 
 def indicator_set_aside(df: DataFrame, key: str) -> DataFrame:
     """The rows that ``repair_indicator`` drops, each as often as it is dropped, with ``motivo``."""
-    rows = df.groupBy(_in_order(df).alias("__row"), F.col(key).alias("__key")).agg(F.count("*").alias("__n"))
+    _, several = _by_repeats(df, key)
+    rows = several.groupBy(_in_order(df).alias("__row"), F.col(key).alias("__key")).agg(F.count("*").alias("__n"))
     repeated = rows.groupBy(F.col("__key").alias("__k")).agg(F.min("__row").alias("__first"), F.sum("__n").alias("__all")).where("__all > 1")
     dropped = F.col("__n") - F.when(F.col("__row") == F.col("__first"), 1).otherwise(0)
     found = rows.join(repeated, F.col("__key").eqNullSafe(F.col("__k"))).where(dropped > 0)

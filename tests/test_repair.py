@@ -56,6 +56,19 @@ def test_repaired_extracts_are_valid_and_stay_as_they_are(spark, folder):
     assert repaired["demografia"].where("CD_setor = '001'").first()["V01006"] == "0"
 
 
+def test_repairs_shuffle_no_whole_rows_that_stay(spark, folder):
+    raw = jobs.raw_tables(spark, folder, jobs.MODEL_SOURCES)
+    plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in repair.repair(raw).items()}
+    assert "Exchange hashpartitioning" not in plans.pop("setores")
+    assert len(plans) == 5 and all("LeftAnti, BuildRight" in plan and plan.count("Exchange hashpartitioning") == 1 for plan in plans.values())
+
+
+def test_null_keys_are_one_repeated_key(spark):
+    table = spark.createDataFrame([(None, "2"), (None, "1"), (None, "1"), ("a", None), ("b", ""), ("b", "3")], "code string, value string")
+    assert rows(repair.repair_indicator(table, "code")) == sorted([(None, "1"), ("a", None), ("b", "3")], key=str)
+    assert rows(repair.indicator_set_aside(table, "code")) == sorted([(None, "1", "repetida"), (None, "2", "repetida"), ("b", "", "repetida")], key=str)
+
+
 def test_profile_of_all_municipalities_equals_that_of_a_valid_one(spark, tmp_path):
     golden = write_tables(spark, str(tmp_path), golden_tables())
     whole = jobs.tract_profile_all_municipalities(spark, golden)
