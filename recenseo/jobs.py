@@ -260,7 +260,7 @@ def tracts(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:
 
 def _tracts_and(spark: SparkSession, source_dir: str, names: list[str], municipality):
     raw = raw_tables(spark, source_dir, ["setores", *names])
-    return raw, mb.build_tracts(raw["setores"], municipality)
+    return mb.in_code_range(raw, municipality), mb.build_tracts(raw["setores"], municipality)
 
 
 def population(spark: SparkSession, source_dir: str, municipality=M) -> DataFrame:

@@ -36,6 +36,7 @@ from recenseo.specs import (
     NO_DISTRICT_NAME,
     NO_NEIGHBOURHOOD_CODE,
     NO_NEIGHBOURHOOD_NAME,
+    RAW_TABLES,
     variables_of,
 )
 
@@ -161,6 +162,16 @@ def _tract_keys(tracts: DataFrame, scope: Sequence[str]) -> DataFrame:
     return tracts.select(*scope, F.col("cd_setor").alias("__tract"))
 
 
+def in_code_range(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY) -> dict[str, DataFrame]:
+    """``raw`` with the indicator extracts cut to the tract codes from the municipality's first to its last.
+
+    No other row can match its tracts. Codes begin with the municipality's, so
+    little else is left of a national extract, and scans skip most of it.
+    """
+    codes = require_key(territory(raw["setores"], municipality), "CD_SETOR").agg(F.min("CD_SETOR"), F.max("CD_SETOR")).first()
+    return {name: df if name == "setores" else df.where(F.col(RAW_TABLES[name][1]).between(*codes)) for name, df in raw.items()}
+
+
 def _indicator(raw: DataFrame, raw_key: str, table: str, tracts: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Raw rows matching a tract, one per (tract row, raw row) pair, parsed by the dictionary.
 
@@ -235,10 +246,12 @@ def build_model(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY)
     """All eight tables of one municipality, or of every one with ``NATIONAL`` (unvalidated).
 
     The tables are lazy, but the national territory aggregate, which half of
-    them come from, is stored first, so the largest extract is read once.
+    them come from, is stored first, so the largest extract is read once. Of one
+    municipality, the range of its tract codes is looked up first.
     """
     if municipality is not NATIONAL:
         municipality = as_code_text(municipality)
+        raw = in_code_range(raw, municipality)
     groups = territory_groups(raw["setores"], municipality)
     if municipality is NATIONAL:
         groups = stored(groups, "territory")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from recenseo import jobs
+from recenseo.plans.model import in_code_range
 
 
 def plan_text(df, capsys) -> str:
@@ -29,6 +30,22 @@ def test_indicator_scan_reads_only_dictionary_columns(spark, smallest, capsys):
     assert demography_scan and all("V01009" not in line for line in demography_scan)
 
 
+def test_income_scan_skips_tracts_of_other_municipalities(spark, smallest, capsys):
+    assert "GreaterThanOrEqual(CD_setor,3106200" in plan_text(jobs.income(spark, smallest), capsys)
+
+
+def test_both_household_scans_skip_tracts_of_other_municipalities(spark, smallest, capsys):
+    text = plan_text(jobs.sanitation(spark, smallest), capsys)
+    assert "GreaterThanOrEqual(CD_setor,3106200" in text and "GreaterThanOrEqual(setor,3106200" in text
+
+
+def test_code_range_keeps_every_row_that_can_match(spark):
+    tracts = spark.createDataFrame([("1", "b1"), ("1", "b3"), ("1", ""), ("1", None), ("2", "b2"), ("2", "c"), ("3", None)], "CD_MUN string, CD_SETOR string")
+    incomes = spark.createDataFrame([(c,) for c in ("a", "b1", "b2", "b3", "b3", "c", "", None)], "CD_setor string")
+    kept = lambda municipality: sorted(r[0] for r in in_code_range({"setores": tracts, "renda_responsavel": incomes}, municipality)["renda_responsavel"].collect())
+    assert (kept("1"), kept("2"), kept("3"), kept("4")) == (["b1", "b2", "b3", "b3"], ["b2", "b3", "b3", "c"], [], [])
+
+
 @pytest.mark.parametrize(
     "job",
     [
