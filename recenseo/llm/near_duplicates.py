@@ -32,9 +32,6 @@ PARTS = 64
 #: Sets are similar exactly if they differ in no more elements than this share of both their sizes.
 APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 
-#: Rounds that compare each text with one reference of each of its buckets before the rest is compared in full.
-ROUNDS = 1
-
 #: Darts in a unit cell by 16 bits of its hash: Poisson with mean 1.
 _CHANCES = np.cumsum([exp(-1) / factorial(darts) for darts in range(9)])
 _COUNTS = np.searchsorted(_CHANCES, (np.arange(1 << 16) + 0.5) / (1 << 16))
@@ -203,30 +200,23 @@ def _between_classes(links: DataFrame) -> DataFrame:
     return links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))
 
 
-def _mixed(crowded: DataFrame, classes: DataFrame) -> DataFrame:
-    """(band, content, class) of the members of buckets that hold several classes.
-
-    Classes only ever join, so the other buckets need no further look.
-    """
-    members = crowded.join(classes, F.col("content") == F.col("node")).select("band", "content", F.col("component").alias("class"))
-    several = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
-    return members.join(several.select("band"), "band")
-
-
 def _distinct_pairs(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
     """(a, b, a_class, b_class) for each two (content, class) that stand in a row, once."""
     pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
     return pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), F.col("a.class").alias("a_class"), F.col("b.class").alias("b_class"))
 
 
-def _with_references(mixed: DataFrame, seed: int) -> DataFrame:
-    """(content, class, ref, ref_class): each member with the reference of each of its buckets, once.
+def _with_references(crowded: DataFrame) -> DataFrame:
+    """(content, ref): each member of the buckets (band, content, members) with the reference of each of its buckets, once.
 
-    The reference is the member with the smallest hash, which ``seed`` varies,
-    so buckets with much the same members mostly have the same one.
+    The reference is the member that meets most others in all its buckets
+    together. Among variants of one text that is the plainest, which the others
+    differ least from, and mostly the same one in all their buckets.
     """
-    least = mixed.groupBy("band").agg(F.min(F.struct(F.xxhash64("content", F.lit(seed)), "content", "class")).alias("least"))
-    return mixed.join(least, "band").select("content", "class", F.col("least.content").alias("ref"), F.col("least.class").alias("ref_class")).distinct()
+    met = crowded.groupBy("content").agg(F.sum("members").alias("met"))
+    placed = stored(crowded.select("band", "content").join(met, "content"), "placed")
+    most = placed.groupBy("band").agg(F.max(F.struct("met", "content")).alias("most"))
+    return placed.join(most, "band").select("content", F.col("most.content").alias("ref")).distinct()
 
 
 def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,11 +294,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and ``kept`` (one row of each class, that with the smallest id; null ids
     come last). Other columns of ``docs`` are not read.
 
-    Each text is compared, exactly and on whole shingle sets, with one text
-    that leads one of its band buckets. Where a bucket still holds several classes,
-    its texts are compared with a reference there. What is apart even then is
-    compared by its differences from that reference, so any two similar texts
-    that share a bucket end up in one class.
+    Each text is compared, exactly and on whole shingle sets, with the reference
+    of each of its band buckets. What is still apart there is compared by its
+    differences from that reference, so any two similar texts that share a
+    bucket end up in one class.
     """
     narrow = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), text_or_empty(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -317,17 +306,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     # texts with the same shingles are one node from here on
     bands = sketched.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands")).select("content", F.explode_outer("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first <> last").drop("last")
-    crowded = stored(bands.join(leaders, "band"), "crowded")
-    members = crowded.groupBy("content").agg(F.min("first").alias("first"))
-    sets = stored(sketched.select("content", "size", "parities", "shingles").join(members.select("content").hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
-    links = stored(_verified(members.where("content <> first").select(F.col("content").alias("a"), F.col("first").alias("b")), sets.hint("merge")), "verified")
-    classes = _joined(members.select(F.col("content").alias("node"), F.col("content").alias("component")), links)
-    for seed in range(ROUNDS):
-        members = stored(_with_references(_mixed(crowded.select("band", "content"), classes), seed), "references")
-        to_reference = _distinct_pairs(members.where("class <> ref_class"), F.struct("content", "class"), F.struct(F.col("ref").alias("content"), F.col("ref_class").alias("class")))
-        classes = _joined(classes, _between_classes(stored(_verified(to_reference, sets), "verified")))
-    members = members.select("content", "ref").join(classes.select(F.col("node").alias("content"), F.col("component").alias("class")), "content")
+    several = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(_with_references(stored(bands.join(several, "band"), "crowded")), "references")
+    nodes = members.select("content").distinct()
+    sets = stored(sketched.select("content", "size", "parities", "shingles").join(nodes.hint("merge"), "content", "left_semi").dropDuplicates(["content"]), "sets")
+    links = stored(_verified(members.where("content <> ref").select(F.col("content").alias("a"), F.col("ref").alias("b")), sets.hint("merge")), "verified")
+    classes = _joined(nodes.select(F.col("content").alias("node"), F.col("content").alias("component")), links)
+    members = members.join(classes.select(F.col("node").alias("content"), F.col("component").alias("class")), "content")
     differences = stored(_differences(members, sets), "ordered")
     classes = _joined(classes, _between_classes(stored(_verified(_across_references(differences), sets), "verified")))
     nodes = sketched.join(classes, F.col("content") == F.col("node"), "left").select("id", "text_key", "row", F.coalesce("component", "content").alias("content"))

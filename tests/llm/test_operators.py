@@ -141,6 +141,23 @@ def test_few_links_among_many_variants_of_a_template(spark, monkeypatch):
     assert compared[-1] < 3 * 1200  # of 239,400 pairs within the templates
 
 
+def test_edited_copies_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+    verified = near_duplicates_module._verified
+    monkeypatch.setattr(near_duplicates_module, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    rows = []
+    for i in range(600):
+        words, change = prose(7, 150).split(), random.Random(i)
+        for n in range(i % 9):
+            words[change.randrange(150)] = f"edit{i}x{n}"
+        rows.append((i, " ".join(words)))
+    sets = [set(shingles([t])[0].tolist()) for _, t in rows]
+    whole = {i for i in range(600) if len(sets[i] & sets[0]) >= 0.8 * len(sets[i] | sets[0])}
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 200 < len(whole) < 500 and whole <= {r.doc_id for r in got if r.class_id == 0}
+    assert compared[-1] < 600  # of 179,700 pairs; before, each was compared with the references of its buckets
+
+
 def test_tokens_match_the_library(docs, empty, vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_str(vocabulary)
