@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -162,14 +164,29 @@ def _tract_keys(tracts: DataFrame, scope: Sequence[str]) -> DataFrame:
     return tracts.select(*scope, F.col("cd_setor").alias("__tract"))
 
 
+#: Code ranges that an extract is cut to at most.
+MOST_RANGES = 100
+
+
 def in_code_range(raw: Mapping[str, DataFrame], municipality=DEFAULT_MUNICIPALITY) -> dict[str, DataFrame]:
-    """``raw`` with the indicator extracts cut to the tract codes from the municipality's first to its last.
+    """``raw`` with the indicator extracts cut to the ranges that the municipality's tract codes lie in.
 
-    No other row can match its tracts. Codes begin with the municipality's, so
-    little else is left of a national extract, and scans skip most of it.
+    No other row can match its tracts. Codes that differ in their last eight
+    characters only, as within a municipality, share a range from the first to
+    the last of them. So a stray code adds a small range of its own, and little
+    else is left of a national extract. With more than ``MOST_RANGES``, one
+    range holds all codes.
     """
-    codes = require_key(territory(raw["setores"], municipality), "CD_SETOR").agg(F.min("CD_SETOR"), F.max("CD_SETOR")).first()
-    return {name: df if name == "setores" else df.where(F.col(RAW_TABLES[name][1]).between(*codes)) for name, df in raw.items()}
+    codes = require_key(territory(raw["setores"], municipality), "CD_SETOR")
+    ranges = codes.groupBy(F.expr("substring(CD_SETOR, 1, length(CD_SETOR) - 8)")).agg(F.min("CD_SETOR").alias("first"), F.max("CD_SETOR").alias("last")).select("first", "last")
+    found = ranges.limit(MOST_RANGES + 1).collect()
+    if len(found) > MOST_RANGES:
+        found = ranges.agg(F.min("first"), F.max("last")).collect()
+
+    def in_any(key: str) -> Column:
+        return reduce(or_, [F.col(key).between(*r) for r in sorted(found)], F.lit(False))
+
+    return {name: df if name == "setores" else df.where(in_any(RAW_TABLES[name][1])) for name, df in raw.items()}
 
 
 def _indicator(raw: DataFrame, raw_key: str, table: str, tracts: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from recenseo import jobs
-from recenseo.plans.model import in_code_range
+from recenseo.plans.model import MOST_RANGES, in_code_range
 
 
 def plan_text(df, capsys) -> str:
@@ -46,6 +46,22 @@ def test_code_range_keeps_every_row_that_can_match(spark):
     assert (kept("1"), kept("2"), kept("3"), kept("4")) == (["b1", "b2", "b3", "b3"], ["b2", "b3", "b3", "c"], [], [])
 
 
+def test_stray_tract_code_leaves_other_municipalities_out(spark):
+    codes = ["310620000000001", "310620000000009", "530010000000001"]  # the last one is made up to lie far off
+    tracts = spark.createDataFrame([("3106200", c) for c in codes], "CD_MUN string, CD_SETOR string")
+    incomes = spark.createDataFrame([(c,) for c in [*codes, "310620000000005", "410690000000001"]], "CD_setor string")
+    kept = in_code_range({"setores": tracts, "renda_responsavel": incomes}, "3106200")["renda_responsavel"]
+    assert sorted(r[0] for r in kept.collect()) == ["310620000000001", "310620000000005", "310620000000009", "530010000000001"]
+
+
+def test_codes_in_many_ranges_keep_every_row_that_can_match(spark):
+    codes = [f"{n:03}00000000" for n in range(MOST_RANGES + 1)]
+    tracts = spark.createDataFrame([("1", c) for c in codes], "CD_MUN string, CD_SETOR string")
+    incomes = spark.createDataFrame([(c,) for c in [*codes, "99900000000"]], "CD_setor string")
+    kept = in_code_range({"setores": tracts, "renda_responsavel": incomes}, "1")["renda_responsavel"]
+    assert sorted(r[0] for r in kept.collect()) == codes
+
+
 @pytest.mark.parametrize(
     "job",
     [
