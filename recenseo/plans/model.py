@@ -249,10 +249,14 @@ class CensusModel:
         """Keeps every table for reuse by later jobs (recomputed from lineage if an executor is lost).
 
         The shared territory aggregate is kept too, so the four territory
-        tables are built from one computation of it.
+        tables are built from one computation of it. Tables of one municipality
+        get no more partitions than the cluster has cores: Spark doesn't merge
+        the small ones of a kept table, and each later task on one reports to
+        the driver.
         """
         base = {n: df.persist(level) for n, df in self.base.items()}
-        return replace(self, tables={n: df.persist(level) for n, df in self.tables.items()}, base=base)
+        tables = self.tables if self.scope else {n: df.coalesce(df.sparkSession.sparkContext.defaultParallelism) for n, df in self.tables.items()}
+        return replace(self, tables={n: df.persist(level) for n, df in tables.items()}, base=base)
 
     def unpersist(self) -> None:
         for df in [*self.tables.values(), *self.base.values()]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from recenseo import jobs
-from recenseo.plans.model import MOST_RANGES, in_code_range
+from recenseo.plans.model import MOST_RANGES, build_model, in_code_range
 
 
 def plan_text(df, capsys) -> str:
@@ -62,6 +62,18 @@ def test_codes_in_many_ranges_keep_every_row_that_can_match(spark):
     assert sorted(r[0] for r in kept.collect()) == codes
 
 
+def test_kept_tables_have_no_more_partitions_than_cores(spark, smallest):
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        model = build_model(jobs.raw_tables(spark, smallest, jobs.MODEL_SOURCES)).persist()
+        parts = {name: table.rdd.getNumPartitions() for name, table in model.tables.items()}
+        model.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert max(parts.values()) <= spark.sparkContext.defaultParallelism, parts
+
+
 @pytest.mark.parametrize(
     "job",
     [
